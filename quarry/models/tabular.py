@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 MISSING_LEVEL = "__missing__"
 
 
-def one_hot_stages(text_cols: Sequence[str], prefix: str = "") -> tuple[list, list[str]]:
+def one_hot_stages(text_cols: Sequence[str], prefix: str = "", null_level: bool = True) -> tuple[list, list[str]]:
     """Stages giving one 0/1 slot per training level of each text column.
 
-    A null seen in training is a level of its own (it is relabelled first); a value not
-    seen in training sets every slot of its column to 0 (``handleInvalid='keep'`` puts
-    it in an extra slot that ``dropLast`` removes).
+    With ``null_level`` a null seen in training is a level of its own (it is relabelled
+    first); otherwise a null sets every slot to 0.  A value not seen in training sets
+    every slot of its column to 0 (``handleInvalid='keep'`` puts it in an extra slot
+    that ``dropLast`` removes).
     """
     if not text_cols:
         return [], []
-    fill = ", ".join(f"coalesce(`{c}`, '{MISSING_LEVEL}') AS `{prefix}{c}__lvl`" for c in text_cols)
+    if null_level:
+        fill = ", ".join(f"coalesce(`{c}`, '{MISSING_LEVEL}') AS `{prefix}{c}__lvl`" for c in text_cols)
+    else:
+        fill = ", ".join(f"`{c}` AS `{prefix}{c}__lvl`" for c in text_cols)
     relabel = SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")
     idx = StringIndexer(inputCols=[f"{prefix}{c}__lvl" for c in text_cols],
                         outputCols=[f"{prefix}{c}__idx" for c in text_cols],
@@ -60,15 +64,15 @@ def fit_ridge(train: DataFrame, text_cols: Sequence[str], numeric_cols: Sequence
 
     Numeric nulls take the training mean; text columns are one-hot encoded.  MLlib's
     normal-equation solver minimises SSE / (2n) + regParam ||b||^2 / 2 on a label scaled
-    by its sample standard deviation, so regParam = alpha * sd(y) / n gives the same
+    by its population standard deviation, so regParam = alpha * sd(y) / n gives the same
     coefficients.
     """
-    stats = train.agg(F.count(F.col(label)).alias("n"), F.stddev_samp(F.col(label)).alias("sd")).first()
+    stats = train.agg(F.count(F.col(label)).alias("n"), F.stddev_pop(F.col(label)).alias("sd")).first()
     n, sd = int(stats["n"]), float(stats["sd"] or 0.0)
     reg = alpha * sd / n if n > 0 and sd > 0 else 0.0
     imputed = [f"{c}__imp" for c in numeric_cols]
     imputer = Imputer(inputCols=list(numeric_cols), outputCols=imputed, strategy="mean")
-    stages, ohe_cols = one_hot_stages(text_cols)
+    stages, ohe_cols = one_hot_stages(text_cols, null_level=False)
     assembler = VectorAssembler(inputCols=imputed + ohe_cols, outputCol="features")
     lin = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                            standardization=False, fitIntercept=True, solver="normal")
@@ -97,5 +101,5 @@ def ohe_feature_names(model: PipelineModel, numeric_cols: Sequence[str], text_co
     indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
     if indexers:
         for c, labels in zip(text_cols, indexers[0].labelsArray):
-            names += [f"{c}_{None if lv == MISSING_LEVEL else lv}" for lv in labels]
+            names += [f"{c}_{lv}" for lv in labels]
     return names
