@@ -9,6 +9,7 @@ gets a fresh temporary folder, which is what tests and single-machine runs need.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -29,6 +30,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "qua
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
@@ -69,3 +71,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of a module by value, so Python workers need not import it."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
