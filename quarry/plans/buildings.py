@@ -81,6 +81,44 @@ def building_dataset_extract(spark: SparkSession, data_dir: str, district: int =
     return label_and_prune(joined_buildings(spark, data_dir, district))
 
 
+_STRUCTURE_TEXT = {"land_surface_condition", "foundation_type", "roof_type", "ground_floor_type", "other_floor_type",
+                   "building_position", "plan_configuration", "superstructure", "condition_post_eq"}
+
+
+def district_extract_query(district: int = 3, text_length: int = 1000) -> str:
+    """SQL run inside the database: the district's distinct joined rows, with quoted names.
+
+    Text columns are cast to VARCHAR, since some databases store long text as large
+    objects that DISTINCT cannot compare.
+    """
+    def col(alias: str, name: str) -> str:
+        if name in _STRUCTURE_TEXT or name == "damage_grade":
+            return f'CAST({alias}."{name}" AS VARCHAR({text_length})) AS "{name}"'
+        return f'{alias}."{name}"'
+
+    structure = ", ".join(col("b", c) for c in STRUCTURE_COLUMNS)
+    return (
+        f'SELECT DISTINCT i."building_id" AS "b_id", {structure}, {col("d", "damage_grade")} '
+        f'FROM "id_map" i JOIN "building_structure" b ON i."building_id" = b."building_id" '
+        f'JOIN "building_damage" d ON i."building_id" = d."building_id" '
+        f'WHERE i."district_id" = {int(district)}'
+    )
+
+
+def extract_from_database(spark: SparkSession, url: str, district: int = 3, num_partitions: int = 8,
+                          properties: dict[str, str] | None = None) -> DataFrame:
+    """The labelled district extract, with filter, join and de-duplication run in the database.
+
+    The database holds the tables ``id_map``, ``building_structure`` and
+    ``building_damage``; their rows are read in parallel slices of ``b_id`` and then
+    labelled and pruned like the file-based extract.
+    """
+    from quarry.sources.jdbc import read_query
+
+    rows = read_query(spark, url, district_extract_query(district), "b_id", num_partitions, properties)
+    return label_and_prune(rows)
+
+
 def district_severe_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: extract rows, distinct buildings and the share with severe damage."""
     joined = joined_buildings(spark, data_dir, district=None, keep_district=True)
@@ -305,3 +343,69 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
         "baseline_accuracy": baseline["baseline_accuracy"], "logistic_train_accuracy": lr_train,
         "logistic_val_accuracy": lr_val, "tree_val_accuracy": tree_val,
     }
+
+
+BUILDING_DATASET_EXTRACT_SQL = """
+WITH j AS (
+  SELECT DISTINCT i.building_id AS b_id, b.*, d.damage_grade
+  FROM id_map i
+  JOIN building_structure b ON i.building_id = b.building_id
+  JOIN building_damage d ON i.building_id = d.building_id
+  WHERE i.district_id = 3
+)
+SELECT b_id, age_building, plinth_area_sq_ft, height_ft_pre_eq, land_surface_condition, foundation_type, roof_type,
+  ground_floor_type, other_floor_type, building_position, plan_configuration, superstructure,
+  CAST(CASE WHEN TRY_CAST(right(damage_grade, 1) AS INTEGER) > 3 THEN 1
+            WHEN TRY_CAST(right(damage_grade, 1) AS INTEGER) <= 3 THEN 0 END AS INTEGER) AS severe_damage
+FROM j
+"""
+
+ROOF_TYPE_SEVERE_RATE_SQL = f"""
+WITH e AS ({BUILDING_DATASET_EXTRACT_SQL}),
+a AS (SELECT roof_type, count(*) AS n, avg(severe_damage) AS severe_rate FROM e GROUP BY roof_type)
+SELECT roof_type, n, severe_rate,
+  CAST(row_number() OVER (ORDER BY severe_rate ASC NULLS LAST, roof_type ASC NULLS LAST) AS INTEGER) AS rate_order
+FROM a
+"""
+
+DISTRICT_SEVERE_RATES_SQL = """
+WITH j AS (
+  SELECT DISTINCT i.district_id, i.building_id AS b_id, b.*, d.damage_grade
+  FROM id_map i
+  JOIN building_structure b ON i.building_id = b.building_id
+  JOIN building_damage d ON i.building_id = d.building_id
+)
+SELECT district_id, count(*) AS n_rows, count(DISTINCT b_id) AS n_buildings,
+  avg(CASE WHEN TRY_CAST(right(damage_grade, 1) AS INTEGER) > 3 THEN 1
+           WHEN TRY_CAST(right(damage_grade, 1) AS INTEGER) <= 3 THEN 0 END) AS severe_rate
+FROM j GROUP BY district_id
+"""
+
+DISTRICT_BUILDING_COUNTS_SQL = """
+SELECT district_id, count(*) AS n_rows, count(DISTINCT building_id) AS n_buildings FROM id_map GROUP BY district_id
+"""
+
+DAMAGE_CLASS_BALANCE_SQL = f"""
+WITH e AS ({BUILDING_DATASET_EXTRACT_SQL})
+SELECT severe_damage, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM e GROUP BY severe_damage
+"""
+
+PLINTH_AREA_BOX_BY_DAMAGE_SQL = f"""
+WITH e AS ({BUILDING_DATASET_EXTRACT_SQL}),
+q AS (SELECT severe_damage, quantile_cont(plinth_area_sq_ft, 0.25) AS q1, quantile_cont(plinth_area_sq_ft, 0.5) AS median,
+             quantile_cont(plinth_area_sq_ft, 0.75) AS q3 FROM e GROUP BY severe_damage)
+SELECT q.severe_damage, q1, median, q3, q3 - q1 AS iqr,
+  min(plinth_area_sq_ft) FILTER (WHERE plinth_area_sq_ft >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+  max(plinth_area_sq_ft) FILTER (WHERE plinth_area_sq_ft <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE plinth_area_sq_ft < q1 - 1.5 * (q3 - q1) OR plinth_area_sq_ft > q3 + 1.5 * (q3 - q1))
+    AS n_outliers
+FROM e JOIN q ON e.severe_damage IS NOT DISTINCT FROM q.severe_damage
+GROUP BY q.severe_damage, q1, median, q3
+"""
+
+DAMAGE_REASSESSMENT_CONFLICTS_SQL = """
+SELECT building_id, count(*) AS n_rows, min(TRY_CAST(right(damage_grade, 1) AS INTEGER)) AS min_grade,
+  max(TRY_CAST(right(damage_grade, 1) AS INTEGER)) AS max_grade
+FROM building_damage GROUP BY building_id
+HAVING min(TRY_CAST(right(damage_grade, 1) AS INTEGER)) < max(TRY_CAST(right(damage_grade, 1) AS INTEGER))
+"""
