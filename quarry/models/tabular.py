@@ -95,6 +95,15 @@ def accuracy(scored: DataFrame, label: str, prediction: str = "prediction") -> D
                       .alias("accuracy"))
 
 
+def split_accuracy(model, train: DataFrame, val: DataFrame, label: str) -> tuple[float, float]:
+    """Training and validation accuracy from one scoring pass over both parts."""
+    both = train.withColumn("_part", F.lit(0)).unionByName(val.withColumn("_part", F.lit(1)))
+    scored = model.transform(both)
+    hit = (F.col(label).cast("double") == F.col("prediction").cast("double")).cast("double")
+    got = {r["_part"]: r["acc"] for r in scored.groupBy("_part").agg(F.avg(hit).alias("acc")).collect()}
+    return got.get(0), got.get(1)
+
+
 def ohe_feature_names(model: PipelineModel, numeric_cols: Sequence[str], text_cols: Sequence[str]) -> list[str]:
     """Names of the assembled features: numeric names, then ``<col>_<level>`` per one-hot slot."""
     names = list(numeric_cols)

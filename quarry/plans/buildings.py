@@ -215,12 +215,11 @@ def _train_val(spark: SparkSession, data_dir: str, district: int) -> tuple[DataF
 
 def damage_logistic_accuracy(spark: SparkSession, data_dir: str, district: int = 3) -> DataFrame:
     """Training and validation accuracy of one-hot logistic regression (C = 1)."""
-    from quarry.models.tabular import accuracy, fit_logistic
+    from quarry.models.tabular import fit_logistic, split_accuracy
 
     train, val = _train_val(spark, data_dir, district)
     model = fit_logistic(train, TEXT_FEATURES, NUMERIC_FEATURES, "severe_damage")
-    tr = accuracy(model.transform(train), "severe_damage").first()["accuracy"]
-    va = accuracy(model.transform(val), "severe_damage").first()["accuracy"]
+    tr, va = split_accuracy(model, train, val, "severe_damage")
     return spark.createDataFrame([(tr, va)], "train_accuracy double, val_accuracy double")
 
 
@@ -248,14 +247,13 @@ def _coded(spark: SparkSession, data_dir: str, district: int):
 def damage_tree_validation_curve(spark: SparkSession, data_dir: str, district: int = 3,
                                  depths: range = range(1, 16)) -> DataFrame:
     """Training and validation accuracy of Gini trees of maximum depth 1 to 15."""
-    from quarry.models.tabular import accuracy, fit_tree
+    from quarry.models.tabular import fit_tree, split_accuracy
 
     train, val, _ = _coded(spark, data_dir, district)
     rows = []
     for d in depths:
         model = fit_tree(train, FEATURES, "severe_damage", d, seed=SPLIT_SEED)
-        rows.append((d, accuracy(model.transform(train), "severe_damage").first()["accuracy"],
-                     accuracy(model.transform(val), "severe_damage").first()["accuracy"]))
+        rows.append((d, *split_accuracy(model, train, val, "severe_damage")))
     return spark.createDataFrame(rows, "depth int, train_accuracy double, val_accuracy double")
 
 
@@ -294,7 +292,7 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
     curve, the importances and the predictions below ``output_dir`` as Parquet tables,
     and returns the headline numbers.
     """
-    from quarry.models.tabular import accuracy, fit_logistic, fit_tree
+    from quarry.models.tabular import accuracy, fit_logistic, fit_tree, split_accuracy
     from quarry.operators.encoding import apply_codes, collect_codes, first_appearance_codes
     from quarry.operators.sampling import exact_split
     from quarry.session import cut_lineage
@@ -313,16 +311,14 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
     baseline = majority_baseline(train).first()
 
     lr = fit_logistic(train, TEXT_FEATURES, NUMERIC_FEATURES, "severe_damage")
-    lr_train = accuracy(lr.transform(train), "severe_damage").first()["accuracy"]
-    lr_val = accuracy(lr.transform(val), "severe_damage").first()["accuracy"]
+    lr_train, lr_val = split_accuracy(lr, train, val, "severe_damage")
 
     codes = collect_codes(first_appearance_codes(train, TEXT_FEATURES, ["b_id", "severe_damage"]))
     ctrain, cval = apply_codes(train, codes), apply_codes(val, codes)
     curve = []
     for d in range(1, 16):
         m = fit_tree(ctrain, FEATURES, "severe_damage", d, seed=seed)
-        curve.append((d, accuracy(m.transform(ctrain), "severe_damage").first()["accuracy"],
-                      accuracy(m.transform(cval), "severe_damage").first()["accuracy"]))
+        curve.append((d, *split_accuracy(m, ctrain, cval, "severe_damage")))
     spark.createDataFrame(curve, "depth int, train_accuracy double, val_accuracy double") \
         .write.mode("overwrite").parquet(out("tree_validation_curve"))
 

@@ -162,8 +162,13 @@ def shortlist(clean: DataFrame) -> DataFrame:
 
 
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank."""
-    return shortlist(candidate_clean(spark, data_dir))
+    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank.
+
+    The cleaned table is read twice (rank tuples and rows), so it is materialised once.
+    """
+    from quarry.session import cut_lineage
+
+    return shortlist(cut_lineage(candidate_clean(spark, data_dir)))
 
 
 def validate_candidates(raw: DataFrame) -> DataFrame:

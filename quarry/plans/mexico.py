@@ -161,15 +161,22 @@ def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
                                  "feature string, coefficient double, magnitude_rank int")
 
 
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned training rows, materialised once: every fitting stage reads them again."""
+    from quarry.session import cut_lineage
+
+    return cut_lineage(mexico_listings_wrangle(spark, data_dir))
+
+
 def mexico_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the apartment price model, largest magnitude first."""
-    train = mexico_listings_wrangle(spark, data_dir)
+    train = training_table(spark, data_dir)
     return coefficient_table(spark, fit_price_model(train))
 
 
 def mexico_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample predictions with their absolute errors."""
-    train = mexico_listings_wrangle(spark, data_dir)
+    train = training_table(spark, data_dir)
     scored = fit_price_model(train).transform(train)
     return scored.select("listing_id", "source_file", F.col(TARGET).alias("actual"),
                          F.col("prediction").alias("fitted"),
@@ -178,7 +185,7 @@ def mexico_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mexico_apartment_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted price of every listing of the scoring table."""
-    train = mexico_listings_wrangle(spark, data_dir)
+    train = training_table(spark, data_dir)
     model = fit_price_model(train)
     test = read_table(spark, data_dir, "mexico_test_features").select("listing_id", *NUMERIC_FEATURES, *TEXT_FEATURES)
     return model.transform(test).select("listing_id", F.col("prediction").alias("predicted_price_usd"))
