@@ -41,19 +41,27 @@ def regular_hourly(df: DataFrame, keys: Sequence[str], hour_col: str, value_col:
     """Hourly mean per series, one row per hour from its first to its last non-empty hour.
 
     An hour without readings takes the value of the latest earlier hour (forward fill,
-    without limit); ``observed`` tells whether the hour held readings.  The raw rows are
-    reduced to hourly means first (partial aggregation before the shuffle), the hour
-    grid is generated per series from its first and last hour, and the fill is a
-    running ``last(ignorenulls)`` over the series' hours.
+    without limit); ``observed`` tells whether the hour held readings.
+
+    Plan: the raw rows are reduced to hourly means (partial aggregation before the one
+    shuffle of raw data); the series' first and last hours come from a window over
+    those hourly rows (a second, small shuffle by series key), so the raw data is
+    scanned once.  The missing hours are generated from each series' first row,
+    merged with the observed hours by an aggregation and forward filled by a running
+    window; both reuse the series partitioning without another shuffle.
     """
     keys = list(keys)
     hourly = df.groupBy(*keys, hour_col).agg(F.avg(value_col).alias("_mean"))
-    bounds = hourly.groupBy(*keys).agg(F.min(hour_col).alias("_lo"), F.max(hour_col).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.expr(
-        "transform(sequence(0, timestampdiff(HOUR, _lo, _hi)), k -> timestampadd(HOUR, k, _lo))")).alias(hour_col))
-    joined = grid.join(hourly, keys + [hour_col], "left")
+    series = Window.partitionBy(*keys)
+    spans = hourly.withColumn("_lo", F.min(hour_col).over(series)).withColumn("_hi", F.max(hour_col).over(series))
+    # Each observed hour emits itself; the series' first hour also emits every hour of the span.
+    own = F.array(F.struct(F.col(hour_col).alias("_h"), F.col("_mean").alias("_m")))
+    span = F.expr(f"transform(sequence(0, timestampdiff(HOUR, _lo, _hi)), "
+                  f"k -> named_struct('_h', timestampadd(HOUR, k, _lo), '_m', IF(k = 0, _mean, CAST(NULL AS DOUBLE))))")
+    entries = spans.select(*keys, F.explode(F.when(F.col(hour_col) == F.col("_lo"), span).otherwise(own)).alias("_e"))
+    merged = entries.groupBy(*keys, F.col("_e._h").alias(hour_col)).agg(F.max("_e._m").alias("_mean"))
     w = Window.partitionBy(*keys).orderBy(hour_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(*keys, hour_col, F.last("_mean", ignorenulls=True).over(w).alias(out_col),
+    return merged.select(*keys, hour_col, F.last("_mean", ignorenulls=True).over(w).alias(out_col),
                          F.col("_mean").isNotNull().alias("observed"))
 
 
