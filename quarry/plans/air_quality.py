@@ -205,9 +205,15 @@ def pm25_rolling_mean(spark: SparkSession, data_dir: str, window: int = ROLLING_
                     rolling_mean(s, SERIES_KEYS, "hour_local", "hourly_value", window).alias("rolling_mean"))
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    from quarry.session import cut_lineage
+
+    return cut_lineage(df)
+
+
 def pm25_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation of the PM2.5 series with its 95% band."""
-    s = hourly_series(pm25_source(spark, data_dir))
+    s = _materialised(hourly_series(pm25_source(spark, data_dir)))
     return acf(s, SERIES_KEYS, "hour_local", "hourly_value").select("lag_hours", "acf", "band")
 
 
@@ -220,7 +226,7 @@ def _pacf_of(series: DataFrame, keys: list[str]) -> DataFrame:
 
 def pm25_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial autocorrelation of the PM2.5 series (Yule-Walker) with its band."""
-    s = hourly_series(pm25_source(spark, data_dir))
+    s = _materialised(hourly_series(pm25_source(spark, data_dir)))
     return _pacf_of(s, SERIES_KEYS).select("lag_hours", "pacf", "band")
 
 
@@ -354,7 +360,7 @@ def particle_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_series_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation and band of every site's P1 and P2 hourly series."""
-    s = particle_series(spark, data_dir)
+    s = _materialised(particle_series(spark, data_dir))
     return acf(s, SERIES_KEYS, "hour_local", "hourly_value")
 
 
