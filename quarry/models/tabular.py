@@ -16,6 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_by_value
+
+# The scoring function of ``depth_curve`` runs in Python workers; send it by value.
+ship_by_value(__name__)
+
 MISSING_LEVEL = "__missing__"
 
 
@@ -112,3 +117,73 @@ def ohe_feature_names(model: PipelineModel, numeric_cols: Sequence[str], text_co
         for c, labels in zip(text_cols, indexers[0].labelsArray):
             names += [f"{c}_{lv}" for lv in labels]
     return names
+
+
+def tree_arrays(model: PipelineModel) -> dict[str, list]:
+    """The fitted tree as parallel node arrays (children -1 for a leaf), root at index 0.
+
+    The node count is at most 2^(maxDepth + 1) - 1, a bound set by the parameters, so
+    the arrays can travel with the scoring tasks.
+    """
+    nodes: dict[str, list] = {"feature": [], "threshold": [], "left": [], "right": [], "prediction": []}
+    stack = [(model.stages[-1]._java_obj.rootNode(), -1, "")]
+    while stack:
+        node, parent, side = stack.pop()
+        idx = len(nodes["prediction"])
+        if parent >= 0:
+            nodes[side][parent] = idx
+        nodes["prediction"].append(float(node.prediction()))
+        nodes["left"].append(-1)
+        nodes["right"].append(-1)
+        if node.getClass().getSimpleName() == "InternalNode":
+            split = node.split()
+            nodes["feature"].append(int(split.featureIndex()))
+            nodes["threshold"].append(float(split.threshold()))
+            stack.append((node.rightChild(), idx, "right"))
+            stack.append((node.leftChild(), idx, "left"))
+        else:
+            nodes["feature"].append(-1)
+            nodes["threshold"].append(0.0)
+    return nodes
+
+
+def depth_curve(model: PipelineModel, train: DataFrame, val: DataFrame, feature_cols: Sequence[str], label: str,
+                max_depth: int) -> list[tuple[int, float, float]]:
+    """Training and validation accuracy of the tree cut at every depth 1..max_depth.
+
+    A greedy tree grown to depth d makes the same splits as a deeper tree down to depth
+    d, and a node's prediction is its majority class, so cutting one deep tree gives
+    every shallower tree.  Rows are scored once: each walks the tree and reports the
+    prediction reached at every depth; Spark then averages the hits per depth and part.
+    """
+    nodes = tree_arrays(model)
+    cols = list(feature_cols)
+
+    def score(batches):
+        import numpy as np
+        import pandas as pd
+
+        feat = np.asarray(nodes["feature"])
+        thr = np.asarray(nodes["threshold"])
+        left = np.asarray(nodes["left"])
+        right = np.asarray(nodes["right"])
+        pred = np.asarray(nodes["prediction"])
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            y = pdf[label].to_numpy(dtype=float)
+            node = np.zeros(len(pdf), dtype=int)
+            hits = np.zeros((len(pdf), max_depth))
+            for d in range(max_depth):
+                inner = left[node] >= 0
+                go_left = x[np.arange(len(pdf)), np.where(inner, feat[node], 0)] <= thr[node]
+                node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+                hits[:, d] = pred[node] == y
+            yield pd.DataFrame({"_part": pdf["_part"].to_numpy(), "_hits": list(hits)})
+
+    both = train.select(*cols, label, F.lit(0).alias("_part")).unionByName(
+        val.select(*cols, label, F.lit(1).alias("_part")))
+    scored = both.mapInPandas(score, "_part int, _hits array<double>")
+    per_depth = scored.select("_part", F.posexplode("_hits").alias("_d", "_hit")).groupBy("_part", "_d").agg(
+        F.avg("_hit").alias("acc"))
+    got = {(r["_part"], r["_d"]): r["acc"] for r in per_depth.collect()}
+    return [(d + 1, got.get((0, d)), got.get((1, d))) for d in range(max_depth)]

@@ -246,14 +246,17 @@ def _coded(spark: SparkSession, data_dir: str, district: int):
 
 def damage_tree_validation_curve(spark: SparkSession, data_dir: str, district: int = 3,
                                  depths: range = range(1, 16)) -> DataFrame:
-    """Training and validation accuracy of Gini trees of maximum depth 1 to 15."""
-    from quarry.models.tabular import fit_tree, split_accuracy
+    """Training and validation accuracy of Gini trees of maximum depth 1 to 15.
+
+    The deepest tree is fitted once; the tree limited to depth d is that tree cut at d
+    (greedy splitting makes the same choices down to depth d), so every depth is scored
+    in one pass instead of one fit per depth.
+    """
+    from quarry.models.tabular import depth_curve, fit_tree
 
     train, val, _ = _coded(spark, data_dir, district)
-    rows = []
-    for d in depths:
-        model = fit_tree(train, FEATURES, "severe_damage", d, seed=SPLIT_SEED)
-        rows.append((d, *split_accuracy(model, train, val, "severe_damage")))
+    deepest = fit_tree(train, FEATURES, "severe_damage", max(depths), seed=SPLIT_SEED)
+    rows = [r for r in depth_curve(deepest, train, val, FEATURES, "severe_damage", max(depths)) if r[0] in depths]
     return spark.createDataFrame(rows, "depth int, train_accuracy double, val_accuracy double")
 
 
@@ -292,7 +295,7 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
     curve, the importances and the predictions below ``output_dir`` as Parquet tables,
     and returns the headline numbers.
     """
-    from quarry.models.tabular import accuracy, fit_logistic, fit_tree, split_accuracy
+    from quarry.models.tabular import accuracy, depth_curve, fit_logistic, fit_tree, split_accuracy
     from quarry.operators.encoding import apply_codes, collect_codes, first_appearance_codes
     from quarry.operators.sampling import exact_split
     from quarry.session import cut_lineage
@@ -315,10 +318,8 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
 
     codes = collect_codes(first_appearance_codes(train, TEXT_FEATURES, ["b_id", "severe_damage"]))
     ctrain, cval = apply_codes(train, codes), apply_codes(val, codes)
-    curve = []
-    for d in range(1, 16):
-        m = fit_tree(ctrain, FEATURES, "severe_damage", d, seed=seed)
-        curve.append((d, *split_accuracy(m, ctrain, cval, "severe_damage")))
+    curve = depth_curve(fit_tree(ctrain, FEATURES, "severe_damage", 15, seed=seed), ctrain, cval, FEATURES,
+                        "severe_damage", 15)
     spark.createDataFrame(curve, "depth int, train_accuracy double, val_accuracy double") \
         .write.mode("overwrite").parquet(out("tree_validation_curve"))
 

@@ -71,3 +71,21 @@ def test_depth_one_tree_finds_best_split(spark):
     got = accuracy(model.transform(df), "label").first()["accuracy"]
     best = max(max(np.mean((x > c) == label), np.mean((x <= c) == label)) for c in np.unique(x))
     assert abs(got - best) < 1e-12
+
+
+def test_cut_tree_equals_direct_fits(spark):
+    from quarry.models.tabular import depth_curve, split_accuracy
+
+    rng = np.random.default_rng(8)
+    n = 600
+    a, b, c = rng.integers(0, 40, n), rng.integers(0, 5, n), rng.normal(0, 1, n)
+    label = (((a > 20) & (b < 3)) | (c > 1.2) ^ (rng.uniform(size=n) < 0.15)).astype(int)
+    df = spark.createDataFrame([(float(x), float(y), float(z), int(t)) for x, y, z, t in zip(a, b, c, label)],
+                               "a double, b double, c double, label int")
+    train, val = df.where("a % 4 != 0"), df.where("a % 4 = 0")
+    deep = fit_tree(train, ["a", "b", "c"], "label", max_depth=6)
+    curve = depth_curve(deep, train, val, ["a", "b", "c"], "label", 6)
+    for depth, tr, va in curve:
+        direct = split_accuracy(fit_tree(train, ["a", "b", "c"], "label", max_depth=depth), train, val, "label")
+        assert abs(tr - direct[0]) < 1e-12 and abs(va - direct[1]) < 1e-12
+    assert all(x[1] <= y[1] + 1e-12 for x, y in zip(curve, curve[1:]))
