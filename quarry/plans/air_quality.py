@@ -177,6 +177,29 @@ def readings_hourly_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(series_readings(readings(spark, data_dir)))
 
 
+def sensor_gaps(series: DataFrame) -> DataFrame:
+    """Per series: hours in the span, hours observed, hours filled forward, longest outage.
+
+    Consecutive unobserved hours share the running count of observed hours before them,
+    so each outage is one group of that count; the longest outage is the largest group.
+    The windows run per series over its hours.
+    """
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("hour_local").rowsBetween(Window.unboundedPreceding, 0)
+    marked = series.withColumn("_run", F.sum(F.col("observed").cast("int")).over(w))
+    outages = marked.where(~F.col("observed")).groupBy(*SERIES_KEYS, "_run").agg(F.count(F.lit(1)).alias("_len"))
+    longest = outages.groupBy(*SERIES_KEYS).agg(F.max("_len").alias("longest_gap_hours"))
+    totals = series.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_hours"),
+                                              F.count_if("observed").alias("n_observed"))
+    return totals.join(longest, SERIES_KEYS, "left").select(
+        *SERIES_KEYS, "n_hours", "n_observed", (F.col("n_hours") - F.col("n_observed")).alias("n_filled"),
+        F.coalesce(F.col("longest_gap_hours"), F.lit(0)).cast("bigint").alias("longest_gap_hours"))
+
+
+def site_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every site's hourly series is filled forward, and its longest outage in hours."""
+    return sensor_gaps(readings_hourly_all_sites(spark, data_dir))
+
+
 def pm25_source(spark: SparkSession, data_dir: str, site: int = PM25_SITE,
                 measurement: str = PM25_MEASUREMENT) -> DataFrame:
     """The PM2.5 documents of one site, filtered in the scan (nested-field pushdown)."""
@@ -533,3 +556,15 @@ SELECT lag_hours, acf,
     OVER (ORDER BY lag_hours ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / (SELECT n FROM st)) END AS band
 FROM a
 """
+
+SITE_SENSOR_GAPS_SQL = f"""
+WITH s AS ({READINGS_HOURLY_ALL_SITES_SQL}),
+r AS (SELECT *, sum(CAST(observed AS INTEGER)) OVER (PARTITION BY site, measurement ORDER BY hour_local
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+g AS (SELECT site, measurement, run, count(*) AS len FROM r WHERE NOT observed GROUP BY ALL),
+l AS (SELECT site, measurement, max(len) AS longest FROM g GROUP BY ALL),
+t AS (SELECT site, measurement, count(*) AS n_hours, count(*) FILTER (WHERE observed) AS n_observed FROM s GROUP BY ALL)
+SELECT t.site, t.measurement, n_hours, n_observed, n_hours - n_observed AS n_filled,
+  CAST(coalesce(longest, 0) AS BIGINT) AS longest_gap_hours
+FROM t LEFT JOIN l ON t.site = l.site AND t.measurement = l.measurement
+"""

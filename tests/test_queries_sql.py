@@ -25,6 +25,7 @@ CASES = [
     (A.pm25_rolling_mean, A.PM25_ROLLING_MEAN_SQL),
     (A.pm25_acf, A.PM25_ACF_SQL),
     (A.readings_hourly_all_sites, A.READINGS_HOURLY_ALL_SITES_SQL),
+    (A.site_sensor_gaps, A.SITE_SENSOR_GAPS_SQL),
     (BR.brazil_listings_harmonize, BR.BRAZIL_HARMONIZED_SQL),
     (BR.brazil_price_by_region, BR.BRAZIL_PRICE_BY_REGION_SQL),
     (BR.brazil_state_price_stats, BR.BRAZIL_STATE_PRICE_STATS_SQL),
