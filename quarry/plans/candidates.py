@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import half_precision, keep_digits, level_rank, map_values, strip_space
-from quarry.operators.sampling import uniform, weighted_choice
+from quarry.operators.missing import fill_constant, fill_mode, fill_proportional, fill_where, null_rows
 from quarry.operators.stats import null_profile, value_shares
 from quarry.sources import read_table
 
@@ -58,8 +58,7 @@ def candidate_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records lacking gender or last new job, every occurrence listed."""
-    df = candidates(spark, data_dir)
-    return df.where(F.col("gender").isNull() | F.col("last_new_job").isNull()).select(
+    return null_rows(candidates(spark, data_dir), ["gender", "last_new_job"]).select(
         "student_id", "gender", "last_new_job")
 
 
@@ -110,15 +109,10 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
        to half precision; 11. ordered attributes outside their levels become null.
     """
     df = raw.dropna(subset=REQUIRED)
-    df = df.withColumn("company_type", F.coalesce(F.col("company_type"), F.lit("Missing")))
-    df = df.withColumn("company_size", F.when(
-        (F.col("experience") == "0") & F.col("company_size").isNull(), F.lit("0")).otherwise(F.col("company_size")))
-    shares = sorted((r["company_size"], r["n"]) for r in value_shares(df, "company_size").collect())
-    draw = weighted_choice(uniform(seed, raw.columns), [v for v, _ in shares], [n for _, n in shares])
-    df = df.withColumn("company_size", F.coalesce(F.col("company_size"), draw))
-    mode_row = df.agg(F.mode("major_discipline", True).alias("m")).first()
-    if mode_row is not None and mode_row["m"] is not None:
-        df = df.withColumn("major_discipline", F.coalesce(F.col("major_discipline"), F.lit(mode_row["m"])))
+    df = fill_constant(df, "company_type", "Missing")
+    df = fill_where(df, "company_size", F.col("experience") == "0", "0")
+    df = fill_proportional(df, "company_size", seed, key_columns=raw.columns)
+    df = fill_mode(df, "major_discipline")
     df = df.withColumn("job_change", (F.col("job_change") != 0))
     df = df.withColumn("relevant_experience", map_values(strip_space("relevant_experience"), RELEVANT_EXPERIENCE))
     df = df.withColumn("city", keep_digits("city"))
