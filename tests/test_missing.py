@@ -33,7 +33,8 @@ def test_proportional_fill_only_touches_nulls_and_follows_shares(spark):
     rows = [(i, "a" if i % 4 == 0 else "b") for i in range(4000)] + [(10000 + i, None) for i in range(4000)]
     df = spark.createDataFrame(rows, "k int, v string")
     filled = fill_proportional(df, "v", 81, ["k"])
-    kept = filled.join(df.where("v is not null"), ["k"]).where(filled.v != df.v).count()
-    assert kept == 0
-    drawn = Counter(r.v for r in filled.where("k >= 10000").collect())
+    before = {r.k: r.v for r in df.collect()}
+    after = {r.k: r.v for r in filled.collect()}
+    assert all(after[k] == v for k, v in before.items() if v is not None)
+    drawn = Counter(v for k, v in after.items() if k >= 10000)
     assert abs(drawn["a"] / 4000 - 0.25) < 0.03 and None not in drawn
