@@ -76,10 +76,14 @@ def exact_split(df: DataFrame, fraction: float, seed: int, label_col: str = "spl
     holding the cut, and only that bucket is ranked row by row.  Groups are expanded
     back into rows at the end, so the output is one row per input row.
     """
+    from quarry.session import cut_lineage
+
     cols = df.columns
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     groups = groups.withColumn("_h", row_hash(seed, cols))
     groups = groups.withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - _BUCKET_BITS).cast("int"))
+    # The groups are read four times (bucket totals, cut bucket, other buckets, expansion).
+    groups = cut_lineage(groups)
     totals = sorted((r["_b"], r["_n"]) for r in groups.groupBy("_b").agg(F.sum("_copies").alias("_n")).collect())
     n_rows = sum(n for _, n in totals)
     k = int(math.ceil(fraction * n_rows - 1e-9))
