@@ -38,3 +38,17 @@ def test_proportional_fill_only_touches_nulls_and_follows_shares(spark):
     assert all(after[k] == v for k, v in before.items() if v is not None)
     drawn = Counter(v for k, v in after.items() if k >= 10000)
     assert abs(drawn["a"] / 4000 - 0.25) < 0.03 and None not in drawn
+
+
+def test_row_numbers_are_a_permutation_and_follow_order(spark):
+    from quarry.operators.relational import row_numbers, slice_rows
+
+    rows = [(i % 97, i) for i in range(3000)] + [(5, 10000 + i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, k int").repartition(5)
+    got = row_numbers(df, ["g", "k"], num_partitions=6).collect()
+    nums = sorted(r.row_number for r in got)
+    assert nums == list(range(1, len(rows) + 1))
+    ordered = [(r.g, r.k) for r in sorted(got, key=lambda r: r.row_number)]
+    assert ordered == sorted(rows)
+    sl = slice_rows(df, ["g", "k"], 10, 20).collect()
+    assert sorted((r.g, r.k) for r in sl) == sorted(rows)[10:20]
