@@ -6,6 +6,7 @@ Jobs:
   brazil-housing        harmonise both Brazil exports and write the price summaries
   mexico-price-model    clean Mexico City files, fit the ridge model, write predictions
   pm25-forecast         build the PM2.5 series, sweep AR orders, walk forward
+  site-walk-forward     walk-forward forecasts of every site's particle series, by site
   readings-ingest       flatten, de-duplicate and quarantine sensor documents
   damage-classifier     district extract, baselines, logistic and tree models, predictions
 
@@ -29,6 +30,7 @@ def _jobs():
         "brazil-housing": brazil.run_brazil_housing_summary,
         "mexico-price-model": mexico.run_mexico_price_model,
         "pm25-forecast": air_quality.run_air_quality_forecast,
+        "site-walk-forward": air_quality.run_site_series_walk_forward,
         "readings-ingest": air_quality.run_readings_ingest,
         "damage-classifier": buildings.run_damage_classifier,
     }

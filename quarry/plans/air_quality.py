@@ -399,6 +399,22 @@ def site_series_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
                                min_equations=WALK_FORWARD_ORDER + 1)
 
 
+def run_site_series_walk_forward(spark: SparkSession, input_dir: str, output_dir: str,
+                                 order: int = WALK_FORWARD_ORDER) -> dict:
+    """Write walk-forward forecasts of every site's particle series, partitioned by site.
+
+    Also writes each series' test error (mean absolute difference of actual and forecast).
+    """
+    series = particle_series(spark, input_dir)
+    wf = series_walk_forward(series, SERIES_KEYS, order, min_equations=order + 1)
+    wf.write.mode("overwrite").partitionBy("site").parquet(os.path.join(output_dir, "walk_forward"))
+    stored = spark.read.parquet(os.path.join(output_dir, "walk_forward"))
+    errors = stored.groupBy("site", "measurement").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("test_mae"))
+    errors.write.mode("overwrite").parquet(os.path.join(output_dir, "test_errors"))
+    return {"series": spark.read.parquet(os.path.join(output_dir, "test_errors")).count()}
+
+
 def air_quality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of the PM2.5 workflow: sizes, baseline, best order and test error."""
     from quarry.session import cut_lineage

@@ -1,11 +1,12 @@
 """Hourly aggregates of sensor documents, maintained incrementally and idempotently.
 
-The stored table is keyed by ``(site, measurement, hour_utc)``.  Every merged batch
-adds its own partial aggregate (documents and value sum per key) as one partition
-named by the batch id; the table's rows are the per-key totals over all merged
-batches.  Writing a batch replaces exactly its own partition, so merging the same
-batch twice, or rerunning a batch that failed half-way, cannot count a document
-twice.  The partitions double as the record of merged batch ids.
+The stored table is keyed by ``(site, measurement, hour_utc)`` and partitioned by
+day.  Every merged batch first records its own partial aggregate (documents and value
+sum per key) in a batch log, as partitions named by the batch id; then the days it
+touched are recomputed from the log and replaced in the current table.  Writing a
+batch replaces exactly its own log partitions, so merging the same batch twice, or
+rerunning a batch that failed half-way, cannot count a document twice.  The log
+partitions double as the record of merged batch ids.
 
 The stream reads documents as they arrive, in any order and however late; each
 micro-batch is merged under its (checkpointed) batch id, so a restart replays an
@@ -45,11 +46,37 @@ def hourly_partials(docs: DataFrame) -> DataFrame:
     return usable.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("n_readings"), F.sum("value").alias("value_sum"))
 
 
+def _log_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "batches")
+
+
+def _current_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "current")
+
+
 def merge_partials(partials: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store one batch's partial aggregate as the partition ``batch_id`` (replacing it if present)."""
-    (partials.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table_dir))
+    """Merge one batch's partial aggregate into the keyed hourly table.
+
+    1. The partials are written to the batch log as the partitions ``(day, batch_id)``
+       of this batch, replacing them if the batch ran before.
+    2. For every day the batch touched, the current table's rows are recomputed as the
+       per-key totals over the log and that day's partition is replaced.
+    Replaying a batch rewrites the same log partitions and recomputes the same totals,
+    so it can never count a document twice; untouched days are not rewritten.
+    """
+    spark = partials.sparkSession
+    logged = partials.withColumn("day", F.to_date("hour_utc")).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    # One file per day partition: a batch's partials and a day's totals are small.
+    (logged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(_log_dir(table_dir)))
+    log = spark.read.parquet(_log_dir(table_dir))
+    touched = log.where(F.col("batch_id") == int(batch_id)).select("day").distinct()
+    totals = log.join(touched, "day", "left_semi").groupBy(*HOURLY_KEYS, "day").agg(
+        F.sum("n_readings").cast("bigint").alias("n_readings"), F.sum("value_sum").alias("value_sum"))
+    current = totals.withColumn("mean_value", F.col("value_sum") / F.col("n_readings"))
+    (current.select(*HOURLY_KEYS, "n_readings", "value_sum", "mean_value", "day").repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+     .parquet(_current_dir(table_dir)))
 
 
 def merge_documents(docs: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -58,18 +85,15 @@ def merge_documents(docs: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Ids of the batches merged so far."""
-    if not os.path.exists(table_dir):
+    """Ids of the batches merged so far (recorded by the batch log's partitions)."""
+    if not os.path.exists(_log_dir(table_dir)):
         return []
-    return sorted(int(r[0]) for r in spark.read.parquet(table_dir).select("batch_id").distinct().collect())
+    return sorted(int(r[0]) for r in spark.read.parquet(_log_dir(table_dir)).select("batch_id").distinct().collect())
 
 
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current hourly table: totals per key over every merged batch."""
-    parts = spark.read.parquet(table_dir)
-    totals = parts.groupBy(*HOURLY_KEYS).agg(F.sum("n_readings").cast("bigint").alias("n_readings"),
-                                             F.sum("value_sum").alias("value_sum"))
-    return totals.withColumn("mean_value", F.col("value_sum") / F.col("n_readings"))
+    """The current hourly table, one row per (site, measurement, hour_utc)."""
+    return spark.read.parquet(_current_dir(table_dir)).select(*HOURLY_KEYS, "n_readings", "value_sum", "mean_value")
 
 
 def start_hourly_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -16,6 +16,7 @@ JOBS = [
     (air_quality.run_air_quality_forecast, ["hourly_series", "rolling_mean", "acf", "pacf", "order_sweep",
                                             "in_sample", "residual_histogram", "residual_acf", "walk_forward"]),
     (air_quality.run_readings_ingest, ["quarantine", "readings"]),
+    (air_quality.run_site_series_walk_forward, ["walk_forward", "test_errors"]),
     (buildings.run_damage_classifier, ["building_extract", "class_balance", "roof_type_severe_rate",
                                        "tree_validation_curve", "tree_model", "tree_importance", "predictions"]),
 ]
