@@ -37,7 +37,8 @@ def test_half_precision_matches_numpy(spark):
                              [0.0, 0.92, 1e-8, -1e-6, 65504.0, 65519.0, 70000.0]])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     got = np.array([r[0] for r in df.select(half_precision("x")).collect()], dtype=np.float64)
-    want = values.astype(np.float16).astype(np.float64)
+    with np.errstate(over="ignore"):
+        want = values.astype(np.float16).astype(np.float64)
     assert np.array_equal(got, want)
     assert spark.range(1).select(half_precision(F.lit(0.92))).first()[0] == np.float32(0.919921875)
 
