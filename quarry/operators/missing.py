@@ -46,13 +46,16 @@ def fill_mode(df: DataFrame, column: str) -> DataFrame:
     return df if m is None else fill_constant(df, column, m)
 
 
-def fill_proportional(df: DataFrame, column: str, seed: int, key_columns: Sequence[str] | None = None) -> DataFrame:
+def fill_proportional(df: DataFrame, column: str, seed: int, key_columns: Sequence[str] | None = None,
+                      counts: list[tuple[object, int]] | None = None) -> DataFrame:
     """Replace nulls by seeded draws that follow the shares of the column's present values.
 
     Each row's draw is a hash of the seed and ``key_columns`` (default: every column as
-    it stands), so the result does not depend on partitioning or row order.
+    it stands), so the result does not depend on partitioning or row order.  ``counts``
+    (value, rows) may be given when already computed; otherwise they are aggregated.
     """
-    shares = sorted((r[column], r["n"]) for r in value_shares(df, column).collect())
+    shares = sorted(counts) if counts is not None else sorted(
+        (r[column], r["n"]) for r in value_shares(df, column).collect())
     if not shares:
         return df
     keys = list(key_columns) if key_columns else df.columns

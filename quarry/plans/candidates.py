@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import half_precision, keep_digits, level_rank, map_values, strip_space
-from quarry.operators.missing import fill_constant, fill_mode, fill_proportional, fill_where, null_rows
-from quarry.operators.stats import null_profile, value_shares
+from quarry.operators.missing import fill_constant, fill_proportional, fill_where, null_rows
+from quarry.operators.stats import mode_of, null_profile, value_counts_of, value_shares
 from quarry.sources import read_table
 
 # Ordered levels of the five ranked attributes, lowest first.
@@ -111,8 +111,13 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
     df = raw.dropna(subset=REQUIRED)
     df = fill_constant(df, "company_type", "Missing")
     df = fill_where(df, "company_size", F.col("experience") == "0", "0")
-    df = fill_proportional(df, "company_size", seed, key_columns=raw.columns)
-    df = fill_mode(df, "major_discipline")
+    # The size shares (after rule 3) and the discipline counts come from one pass;
+    # rules 2 to 4 do not change major_discipline, so its mode is the same at rule 5.
+    counts = value_counts_of(df, ["company_size", "major_discipline"])
+    df = fill_proportional(df, "company_size", seed, key_columns=raw.columns, counts=counts["company_size"])
+    discipline = mode_of(counts["major_discipline"])
+    if discipline is not None:
+        df = fill_constant(df, "major_discipline", discipline)
     df = df.withColumn("job_change", (F.col("job_change") != 0))
     df = df.withColumn("relevant_experience", map_values(strip_space("relevant_experience"), RELEVANT_EXPERIENCE))
     df = df.withColumn("city", keep_digits("city"))
