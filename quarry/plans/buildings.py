@@ -287,6 +287,25 @@ def damage_classifier(spark: SparkSession, data_dir: str, district: int = 3, dep
     return scored.select("b_id", F.col("prediction").cast("int").alias("severe_damage_pred"))
 
 
+def damage_unseen_levels(spark: SparkSession, data_dir: str, district: int = 3) -> DataFrame:
+    """Text-feature levels of the scoring table absent from the district extract.
+
+    Such levels fall back to the tree's 'unknown' code and to all-zero indicators in the
+    logistic model.  One row per feature and level (null included) with the number of
+    scoring rows; both sides are unpivoted and compared with an anti-join.
+    """
+    def long(df: DataFrame) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).alias("level_text")) for c in TEXT_FEATURES])).alias("f")
+        ).select("f.feature", "f.level_text")
+
+    seen = long(building_dataset_extract(spark, data_dir, district)).distinct()
+    test = long(read_table(spark, data_dir, "building_test_features"))
+    cond = [test["feature"] == seen["feature"], test["level_text"].eqNullSafe(seen["level_text"])]
+    unseen = test.join(seen, cond, "left_anti")
+    return unseen.groupBy("feature", "level_text").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str, district: int = 3,
                           final_depth: int = 10, seed: int = SPLIT_SEED) -> dict:
     """End-to-end damage job: extract, profiles, baselines, models and predictions.
@@ -406,3 +425,16 @@ SELECT building_id, count(*) AS n_rows, min(TRY_CAST(right(damage_grade, 1) AS I
 FROM building_damage GROUP BY building_id
 HAVING min(TRY_CAST(right(damage_grade, 1) AS INTEGER)) < max(TRY_CAST(right(damage_grade, 1) AS INTEGER))
 """
+
+def _levels_sql(source: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS level_text FROM {source}" for c in TEXT_FEATURES)
+
+
+DAMAGE_UNSEEN_LEVELS_SQL = f"""
+WITH e AS ({BUILDING_DATASET_EXTRACT_SQL}),
+se AS (SELECT DISTINCT feature, level_text FROM ({_levels_sql("e")})),
+te AS ({_levels_sql("building_test_features")})
+SELECT feature, level_text, count(*) AS n_rows FROM te
+WHERE NOT EXISTS (SELECT 1 FROM se WHERE se.feature = te.feature AND se.level_text IS NOT DISTINCT FROM te.level_text)
+GROUP BY feature, level_text
+"""

@@ -194,6 +194,18 @@ def mexico_apartment_price_model(spark: SparkSession, data_dir: str) -> DataFram
     return model.transform(test).select("listing_id", F.col("prediction").alias("predicted_price_usd"))
 
 
+def mexico_unseen_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring rows whose borough the model never saw (or is missing): they get no borough effect.
+
+    One row per such borough value (null included) with the number of scoring rows;
+    an anti-join against the training boroughs, which are few.
+    """
+    train = mexico_listings_wrangle(spark, data_dir).where(F.col("borough").isNotNull()).select("borough").distinct()
+    test = read_table(spark, data_dir, "mexico_test_features").select("borough")
+    unseen = test.join(train, "borough", "left_anti")
+    return unseen.groupBy("borough").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def run_mexico_price_model(spark: SparkSession, input_dir: str, output_dir: str, alpha: float = RIDGE_ALPHA) -> dict:
     """End-to-end price job: cleaned table, baseline, model, coefficients, predictions."""
     def out(name: str) -> str:
@@ -295,3 +307,10 @@ SELECT g.bin, p.start + g.bin * p.width AS lower, p.start + (g.bin + 1) * p.widt
 FROM g CROSS JOIN p LEFT JOIN b ON b.bin = g.bin
 GROUP BY g.bin, p.start, p.width
 """
+
+MEXICO_UNSEEN_BOROUGHS_SQL = f"""
+WITH w AS ({MEXICO_WRANGLED_SQL})
+SELECT borough, count(*) AS n_rows FROM mexico_test_features t
+WHERE borough IS NULL OR borough NOT IN (SELECT borough FROM w WHERE borough IS NOT NULL)
+GROUP BY borough
+"""

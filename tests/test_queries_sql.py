@@ -55,6 +55,8 @@ CASES = [
     (M.mexico_baseline_mae, M.MEXICO_BASELINE_MAE_SQL),
     (M.mexico_price_histogram, M.MEXICO_PRICE_HISTOGRAM_SQL),
     (M.mexico_borough_price_stats, M.MEXICO_BOROUGH_PRICE_STATS_SQL),
+    (M.mexico_unseen_boroughs, M.MEXICO_UNSEEN_BOROUGHS_SQL),
+    (B.damage_unseen_levels, B.DAMAGE_UNSEEN_LEVELS_SQL),
 ]
 
 
