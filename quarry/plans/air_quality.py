@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.models.autoregression import order_sweep_coefficients, walk_forward, with_lags
+from quarry.models.autoregression import fitted_value, order_sweep_coefficients, walk_forward, with_lags
 from quarry.operators.stats import histogram
 from quarry.operators.timeseries import (
     acf, hour_floor, index_series, local_time, pacf, regular_hourly, rolling_mean, train_count,
@@ -313,8 +313,7 @@ def _in_sample_best(series: DataFrame, best) -> DataFrame:
     train = with_lags(series.where(F.col("split") == "train"), SERIES_KEYS, "hour_local", "hourly_value", p)
     coef = F.array(*[F.lit(float(v)) for v in best["coef"]])
     used = train.where(F.col("t") >= p)
-    fitted = F.aggregate(F.sequence(F.lit(1), F.lit(p)), coef[0],
-                         lambda acc, i: acc + F.element_at(coef, i + 1) * F.element_at(F.col("lags"), i))
+    fitted = fitted_value(coef, F.col("lags"), F.lit(p))
     return used.select("hour_local", F.col("hourly_value").alias("actual"), fitted.alias("fitted")).withColumn(
         "residual", F.col("actual") - F.col("fitted"))
 
@@ -343,11 +342,10 @@ def pm25_ar_forecast_next(spark: SparkSession, data_dir: str) -> DataFrame:
     series, best = _best_model(spark, data_dir)
     p = int(best["p"])
     train = with_lags(series.where(F.col("split") == "train"), SERIES_KEYS, "hour_local", "hourly_value", p)
-    last = train.where(F.col("t") == F.col("n") * 0 + train_count(F.col("n"), TRAIN_FRACTION) - 1)
+    last = train.where(F.col("t") == train_count(F.col("n"), TRAIN_FRACTION) - 1)
     recent = F.concat(F.array(F.col("hourly_value")), F.col("lags"))
     coef = F.array(*[F.lit(float(v)) for v in best["coef"]])
-    value = F.aggregate(F.sequence(F.lit(1), F.lit(p)), coef[0],
-                        lambda acc, i: acc + F.element_at(coef, i + 1) * F.element_at(recent, i))
+    value = fitted_value(coef, recent, F.lit(p))
     return last.select(F.expr("timestampadd(HOUR, 1, hour_local)").alias("hour_local"), value.alias("forecast"))
 
 

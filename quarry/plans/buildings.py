@@ -260,6 +260,16 @@ def damage_tree_validation_curve(spark: SparkSession, data_dir: str, district: i
     return spark.createDataFrame(rows, "depth int, train_accuracy double, val_accuracy double")
 
 
+def damage_tree_depth_choice(spark: SparkSession, data_dir: str, district: int = 3) -> DataFrame:
+    """The tree depth with the best validation accuracy (the shallower on a tie), with its accuracies.
+
+    A data-driven alternative to a fixed final depth, read off the validation curve.
+    """
+    curve = damage_tree_validation_curve(spark, data_dir, district)
+    best = Window.orderBy(F.col("val_accuracy").desc(), F.col("depth"))
+    return curve.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
+
+
 def final_tree(spark: SparkSession, data_dir: str, district: int = 3, depth: int = 10):
     """The final depth-limited tree, its level codes and the coded validation rows."""
     from quarry.models.tabular import fit_tree

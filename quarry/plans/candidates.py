@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import half_precision, keep_digits, level_rank, map_values, strip_space
+from quarry.functions import half_precision, keep_digits, level_rank, map_values, ordered_label, strip_space
 from quarry.operators.missing import fill_constant, fill_proportional, fill_where, null_rows
 from quarry.operators.stats import mode_of, null_profile, value_counts_of, value_shares
 from quarry.sources import read_table
@@ -125,8 +125,7 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
         F.when(F.col("last_new_job").isin("never", "Never"), F.lit("0")).otherwise(F.col("last_new_job"))))
     df = df.withColumn("experience", strip_space("experience"))
     df = df.withColumn("city_development_index", half_precision("city_development_index"))
-    for col, levels, _ in RANKED:
-        df = df.withColumn(col, F.when(level_rank(col, levels).isNotNull(), F.col(col)))
+    df = df.withColumns({col: ordered_label(col, levels) for col, levels, _ in RANKED})
     df = df.withColumn("student_id", F.col("student_id").cast("int")).withColumn(
         "training_hours", F.col("training_hours").cast("int"))
     return df.select(*CLEAN_COLUMNS)
