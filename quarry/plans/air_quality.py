@@ -362,6 +362,23 @@ def pm25_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_walk_forward(pm25_series(spark, data_dir), SERIES_KEYS).select("hour_local", "actual", "forecast")
 
 
+def pm25_multi_step_forecast_mae(spark: SparkSession, data_dir: str, horizons: int = 24,
+                                 order: int = WALK_FORWARD_ORDER) -> DataFrame:
+    """Test error of 1- to 24-hour-ahead order-26 forecasts made walking forward over the test hours.
+
+    Each test hour is an origin: the model is refitted on all earlier hours and
+    iterated forward, feeding its own forecasts back as lags.
+    """
+    from quarry.models.autoregression import multi_step_errors
+
+    series = pm25_series(spark, data_dir)
+    lagged = with_lags(series, SERIES_KEYS, "hour_local", "hourly_value", order)
+    errors = multi_step_errors(lagged, SERIES_KEYS, "hourly_value", order,
+                               train_count(F.col("n"), TRAIN_FRACTION), horizons)
+    return errors.select("horizon", "n_forecasts",
+                         (F.col("abs_error_sum") / F.col("n_forecasts")).alias("mae"))
+
+
 def pm25_forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and forecast PM2.5 of the test hours in long form."""
     wf = pm25_walk_forward(spark, data_dir)

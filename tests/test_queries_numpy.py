@@ -141,3 +141,23 @@ def test_candidate_clean_shares_and_shortlist(spark, sf):
     assert all(int(r.experience.replace(">", "")) >= 10 for r in short)
     ranks = sorted(r.sort_rank for r in short)
     assert ranks[0] == 1 and ranks[-1] <= len(short)
+
+
+def test_multi_step_errors_against_iterated_refits(spark, sf, pm25):
+    got = {r.horizon: r for r in A.pm25_multi_step_forecast_mae(spark, sf, horizons=3).collect()}
+    n = len(pm25)
+    m = int(math.floor(0.9 * n))
+    errs = {1: [], 2: [], 3: []}
+    for t in range(m, n):
+        coef, _ = _lstsq(pm25[:t], 26)
+        hist = list(pm25[:t])
+        for h in (1, 2, 3):
+            if t + h - 1 >= n:
+                break
+            pred = coef[0] + sum(coef[i] * hist[-i] for i in range(1, 27))
+            errs[h].append(abs(pm25[t + h - 1] - pred))
+            hist.append(pred)
+    for h in (1, 2, 3):
+        assert got[h].n_forecasts == len(errs[h])
+        assert math.isclose(got[h].mae, float(np.mean(errs[h])), rel_tol=1e-8)
+    assert math.isclose(got[1].mae, A.air_quality_forecast(spark, sf).first().test_mae, rel_tol=1e-9)
