@@ -1,6 +1,6 @@
 """Building damage: district extract, damage label, profiles and classifiers.
 
-The extract joins the building-to-district map, the structure survey and the damage
+The extract joins the building-to-district map, the structure table and the damage
 assessments for one district, removes duplicate joined rows, labels severe damage
 (grade above 3) and drops every column that describes the building after the event,
 since those would leak the label into a model.
@@ -67,7 +67,7 @@ def joined_buildings(spark: SparkSession, data_dir: str, district: int | None =
         idm = idm.where(F.col("district_id") == district)
     keys = ["building_id", "district_id"] if keep_district else ["building_id"]
     idm = idm.select(*keys).distinct()
-    # building_id is unique in the structure survey, so the structure side cannot
+    # building_id is unique in the structure table, so the structure side cannot
     # repeat a row; leaving out its de-duplication lets the scan read only the
     # columns a query needs.
     structure = read_table(spark, data_dir, "building_structure").select("building_id", *STRUCTURE_COLUMNS)

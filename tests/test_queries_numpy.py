@@ -1,4 +1,4 @@
-"""Registered queries without reference SQL, checked against brute force on the sf0.01 tables."""
+"""Registered queries without a DuckDB statement, checked against brute force on the sf0.01 tables."""
 
 import math
 import os

@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals DuckDB's answer on the same tables."""
+"""Each query that has a DuckDB statement of its result equals DuckDB's answer on the same tables."""
 
 import os
 
