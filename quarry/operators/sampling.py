@@ -66,46 +66,83 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame
     return out.drop("_chunk", "_len", "_i", count_col)
 
 
+def _signed(value: int, bits: int) -> int:
+    """A ``bits``-bit unsigned prefix as the value Spark holds in a (signed) long."""
+    return value - (1 << 64) if bits == 64 and value >= (1 << 63) else value
+
+
+def _locate_cut(groups: DataFrame, k: int, max_groups_ranked: int) -> tuple[int, int, int]:
+    """Find the hash prefix holding the k-th row: returns (prefix, prefix_bits, rows before it).
+
+    Bucket totals by the next 12 hash bits are collected (at most 4096 numbers) and
+    the bucket containing position k is refined again until it holds at most
+    ``max_groups_ranked`` groups, so the final row-level ranking stays small however
+    many rows the table has.
+    """
+    prefix, bits, before = 0, 0, 0
+    while bits < 64:
+        step = min(_BUCKET_BITS, 64 - bits)
+        scope = groups if bits == 0 else groups.where(
+            F.shiftrightunsigned(F.col("_h"), 64 - bits) == F.lit(_signed(prefix, bits)))
+        sub = F.shiftrightunsigned(F.col("_h"), 64 - bits - step).bitwiseAND(F.lit((1 << step) - 1))
+        totals = sorted((r["_s"], r["_n"], r["_g"]) for r in scope.groupBy(sub.alias("_s")).agg(
+            F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_g")).collect())
+        chosen = None
+        for b, n, g in totals:
+            if before + n >= k:
+                chosen = (b, g)
+                break
+            before += n
+        prefix, bits = (prefix << step) | chosen[0], bits + step
+        if chosen[1] <= max_groups_ranked:
+            break
+    return prefix, bits, before
+
+
 def exact_split(df: DataFrame, fraction: float, seed: int, label_col: str = "split",
-                held_out: str = "val", kept: str = "train") -> DataFrame:
+                held_out: str = "val", kept: str = "train", max_groups_ranked: int = 1_000_000) -> DataFrame:
     """Label exactly ``ceil(fraction * N)`` rows ``held_out`` and the rest ``kept``.
 
     Rows are ordered by a hash of the seed and their content.  Identical rows are
-    collapsed with a count (partial aggregation makes a hot group of copies cheap),
-    groups fall into 4096 hash buckets whose totals (bounded by 4096) locate the bucket
-    holding the cut, and only that bucket is ranked row by row.  Groups are expanded
+    collapsed with a count (partial aggregation makes a hot group of copies cheap); the
+    hash prefix holding the cut is located from bucket totals (at most 4096 per step),
+    and only the groups under that prefix are ranked one by one.  Groups are expanded
     back into rows at the end, so the output is one row per input row.
     """
     from quarry.session import cut_lineage
 
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    groups = groups.withColumn("_h", row_hash(seed, cols))
-    groups = groups.withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - _BUCKET_BITS).cast("int"))
-    # The groups are read four times (bucket totals, cut bucket, other buckets, expansion).
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_h", row_hash(seed, cols))
+    # The groups are read several times (bucket totals, the cut prefix, expansion).
     groups = cut_lineage(groups)
-    totals = sorted((r["_b"], r["_n"]) for r in groups.groupBy("_b").agg(F.sum("_copies").alias("_n")).collect())
-    n_rows = sum(n for _, n in totals)
+    n_rows = groups.agg(F.sum("_copies")).first()[0] or 0
     k = int(math.ceil(fraction * n_rows - 1e-9))
-    cut_bucket, before = None, 0
-    for b, n in totals:
-        if before + n >= k and k > 0:
-            cut_bucket = b
-            break
-        before += n
-    if cut_bucket is None:
+    if k <= 0:
         labelled = groups.select(*cols, F.lit(kept).alias(label_col), F.col("_copies").alias("_c"))
         return expand_counts(labelled, "_c")
-    # Order inside the cut bucket by hash, then by content, which is a total order on groups.
+    prefix, bits, before = _locate_cut(groups, k, max_groups_ranked)
+    prefix = _signed(prefix, bits)
+    top = F.shiftrightunsigned(F.col("_h"), 64 - bits) if bits < 64 else F.col("_h")
+    groups = groups.withColumn("_top", top)
+    # Inside the cut prefix, order by hash then content: a total order on groups.
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_cut = groups.where(F.col("_b") == cut_bucket).withColumn("_run", F.sum("_copies").over(w))
+    w = Window.partitionBy("_top").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_cut = groups.where(F.col("_top") == F.lit(prefix)).withColumn("_run", F.sum("_copies").over(w))
     need = k - before
     in_cut = in_cut.withColumn(
         "_held", F.greatest(F.lit(0), F.least(F.col("_copies"), F.lit(need) - (F.col("_run") - F.col("_copies")))))
-    rest = groups.where(F.col("_b") != cut_bucket).withColumn(
-        "_held", F.when(F.col("_b") < cut_bucket, F.col("_copies")).otherwise(F.lit(0)))
+    # Prefixes shorter than 64 bits are non-negative, so they compare like the hash order.
+    rest = groups.where(F.col("_top") != F.lit(prefix)).withColumn(
+        "_held", F.when(_unsigned_less(F.col("_top"), F.lit(prefix), bits), F.col("_copies")).otherwise(F.lit(0)))
     both = in_cut.drop("_run").unionByName(rest)
     held = both.select(*cols, F.lit(held_out).alias(label_col), F.col("_held").alias("_c"))
     kept_rows = both.select(*cols, F.lit(kept).alias(label_col), (F.col("_copies") - F.col("_held")).alias("_c"))
     return expand_counts(held.unionByName(kept_rows), "_c")
+
+
+def _unsigned_less(a: Column, b: Column, bits: int) -> Column:
+    """a < b for prefixes of ``bits`` bits held in signed longs (only 64-bit prefixes can be negative)."""
+    if bits < 64:
+        return a < b
+    flip = F.lit(-(1 << 63))
+    return a.bitwiseXOR(flip) < b.bitwiseXOR(flip)

@@ -34,3 +34,12 @@ def test_weighted_choice_follows_shares(spark):
         "id", weighted_choice(uniform(81, ["id"]), ["a", "b", "c"], [1, 2, 7]).alias("v"))
     first = spark.range(20000).select("id", weighted_choice(uniform(81, ["id"]), ["a", "b", "c"], [1, 2, 7]).alias("v"))
     assert again.exceptAll(first).count() == 0
+
+
+def test_refined_cut_gives_the_same_split(spark):
+    rows = [(i % 300, float(i % 11)) for i in range(2000)] + [(7, 1.0)] * 400
+    df = spark.createDataFrame(rows, "k long, x double")
+    base = sorted(exact_split(df, 0.3, 5).collect())
+    fine = sorted(exact_split(df, 0.3, 5, max_groups_ranked=2).collect())
+    assert base == fine
+    assert sum(r.split == "val" for r in base) == 720
