@@ -84,8 +84,14 @@ def sparse_columns(trimmed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def wrangle(raw: DataFrame) -> DataFrame:
-    """The cleaned training table: derived coordinates and borough, sparse columns blanked."""
-    trimmed = trimmed_rows(raw)
+    """The cleaned training table: derived coordinates and borough, sparse columns blanked.
+
+    The trimmed rows (a small filtered share of the export) are materialised once,
+    since both the per-file sparse shares and the output read them.
+    """
+    from quarry.session import cut_lineage
+
+    trimmed = cut_lineage(trimmed_rows(raw))
     lat, lon = split_pair("lat_lon")
     derived = trimmed.withColumns({"lat": lat, "lon": lon,
                                    "borough": path_part("place_with_parent_names", BOROUGH_PART)})
