@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import path_part, split_pair
-from quarry.operators.stats import histogram
+from quarry.operators.stats import exact_quantiles, histogram
 from quarry.sources import read_table
 
 PLACE_PATTERN = "Distrito Federal"
@@ -52,10 +52,14 @@ def filtered_rows(raw: DataFrame) -> DataFrame:
 def area_bounds(filtered: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Per file: rows passing the filters and the 10th/90th covered-area percentiles."""
     area = F.col("surface_covered_in_m2").cast("double")
+    n_rows = filtered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
     if approx_accuracy is None:
-        q = F.percentile(area, F.array(F.lit(TRIM_LOW), F.lit(TRIM_HIGH)))
-    else:
-        q = F.percentile_approx(area, [TRIM_LOW, TRIM_HIGH], approx_accuracy).cast("array<double>")
+        # One file may hold most listings: the exact percentiles are found by
+        # distributed refinement rather than by gathering a file's values in one task.
+        q = exact_quantiles(filtered, "surface_covered_in_m2", [TRIM_LOW, TRIM_HIGH], ["source_file"])
+        return n_rows.join(q, "source_file", "left").select(
+            "source_file", "n_rows", F.col("q0").alias("q10"), F.col("q1").alias("q90"))
+    q = F.percentile_approx(area, [TRIM_LOW, TRIM_HIGH], approx_accuracy).cast("array<double>")
     agg = filtered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
     return agg.select("source_file", "n_rows", F.col("_q")[0].alias("q10"), F.col("_q")[1].alias("q90"))
 

@@ -2,7 +2,12 @@
 
 import math
 
-from quarry.operators.stats import box_stats, describe, histogram, null_profile, pearson, quantiles, value_shares
+import random
+
+import numpy as np
+
+from quarry.operators.stats import (box_stats, describe, exact_quantiles, histogram, null_profile, pearson,
+                                   quantiles, value_shares)
 
 
 def test_histogram_integers_and_constant(spark):
@@ -47,3 +52,29 @@ def test_describe_value_shares_null_profile(spark):
     assert shares == {"a": (2, 2 / 3), "b": (1, 1 / 3)}
     prof = {r.column_name: r for r in null_profile(df).collect()}
     assert prof["x"].null_share == 0.25 and prof["x"].has_null and prof["s"].data_type == "string"
+
+
+def test_exact_quantiles_equal_numpy_when_refined(spark):
+    # Skewed groups: one holds most rows, one a single value repeated, a null group,
+    # repeated values and extreme magnitudes.
+    rnd = random.Random(7)
+    rows = [("hot", rnd.choice([rnd.uniform(-1e6, 1e6), float(rnd.randint(0, 9)), 1e300, -1e300, 1e-300, None]))
+            for _ in range(2000)]
+    rows += [("same", 4.5)] * 50 + [(None, 1.0), (None, 3.0), ("one", 2.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.333, 0.5, 0.9, 1.0]
+    expected = {}
+    for g, v in rows:
+        if v is not None:
+            expected.setdefault(g, []).append(v)
+    # Small bucket counts and no direct ordering force several refinement steps.
+    for buckets, limit in [(4, 50), (16, 0), (4096, 1_000_000)]:
+        got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], buckets=buckets, exact_limit=limit).collect()}
+        assert set(got) == set(expected)
+        for g, vals in expected.items():
+            want = np.quantile(np.array(vals), probs)
+            for i, w in enumerate(want):
+                assert math.isclose(got[g][f"q{i}"], w, rel_tol=1e-12, abs_tol=1e-12), (buckets, g, i)
+    whole = quantiles(df, "v", [0.5]).first().q0
+    assert whole == np.quantile([v for _, v in rows if v is not None], 0.5)
+    assert quantiles(df.where("g = 'empty'"), "v", [0.5]).first().q0 is None
