@@ -28,7 +28,8 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 def describe(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max for each column.
 
-    Quartiles interpolate linearly between neighbouring values (position q(n-1)).  With
+    Quartiles interpolate linearly between neighbouring values (position q(n-1)) and
+    come from ``exact_quantiles``, so no column is gathered in one task.  With
     ``approx_accuracy`` they come from ``percentile_approx`` instead: each is a value of
     the column whose rank is within n / accuracy of the exact rank, computed from a
     bounded-size sketch rather than all distinct values of the column.
@@ -37,7 +38,7 @@ def describe(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None
     for c in columns:
         v = F.col(c).cast("double")
         if approx_accuracy is None:
-            qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            qs = F.lit(None).cast("array<double>")
         else:
             qs = F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>")
         aggs.append(
@@ -53,6 +54,14 @@ def describe(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None
         )
     wide = df.agg(*aggs)
     long = wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s")).select("s.*")
+    if approx_accuracy is None:
+        # Exact quartiles of every column from one stacked (column, value) table.
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])
+        ).alias("s")).select("s.*")
+        quart = exact_quantiles(stacked, "_v", [0.25, 0.5, 0.75], ["column_name"]).select(
+            "column_name", F.array("q0", "q1", "q2").alias("_eq"))
+        long = long.join(quart, "column_name", "left").withColumn("q", F.col("_eq")).drop("_eq")
     return long.select(
         "column_name", "n_values", "mean_value", "std_value", "min_value",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
@@ -136,10 +145,8 @@ def box_stats(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> Data
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     quart = (
-        vals.groupBy(*group_cols)
-        .agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-        .select(*group_cols, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                F.col("_q")[2].alias("q3"))
+        exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], group_cols)
+        .select(*group_cols, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
         .withColumn("iqr", F.col("q3") - F.col("q1"))
     )
     if group_cols:
