@@ -268,12 +268,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
                                        stats.alias("_s")).select("*", "_s.*").drop("_s"))
     tkeys = ["_i", "_side", "_rank", "_frac"]
     # Two rows per probability and group: broadcast them while that table is small.
-    small = targets.count() <= 200_000
+    def still_open(frame: DataFrame):
+        # One small job per step: how many order statistics and whether any is unresolved.
+        return frame.agg(F.count(F.lit(1)).alias("n"), F.max("_distinct").alias("d")).first()
+
+    probe = still_open(targets)
+    small = probe["n"] <= 200_000
     steps = 0
-    while True:
+    while (probe["d"] or 0) > 1:
         open_ = targets.where(F.col("_distinct") > 1)
-        if open_.isEmpty():
-            break
         done = targets.where(F.col("_distinct") <= 1)
         cand = join_on_keys(counts, F.broadcast(open_) if small else open_, group_cols).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
         half = F.col("_hi") / 2 - F.col("_lo") / 2
@@ -291,6 +294,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
         steps += 1
         # Persisted steps keep the plan short; every tenth step is also written out.
         targets = cut_lineage(done.unionByName(step)) if steps % 10 == 0 else keep(done.unionByName(step))
+        probe = still_open(targets)
     found = targets.select(*group_cols, "_i", "_side", "_frac", F.col("_lo").alias("_x"))
     low = found.where(F.col("_side") == 0).drop("_side")
     high = found.where(F.col("_side") == 1).select(*group_cols, "_i", F.col("_x").alias("_y"))
