@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import compress
+from itertools import accumulate, compress
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,10 @@ from quarry.llm.text import MULTIPLIER, Words, mix, text_chunks
 #: Words of an anchor.  Each window is known by the anchor in it with the smallest hash, so
 #: equal windows have equal anchors, and neighbouring windows mostly share one.
 ANCHOR = 7
+#: Words of a source document whose passages travel together.
+BLOCK_WORDS = 512
+#: Documents that share an automaton.
+SHARD_ROWS = 200
 
 
 class Windows:
@@ -42,10 +48,48 @@ def listed(values: np.ndarray, rows: np.ndarray, lists: pa.Array, first: int, co
     return np.isin(keys(values, rows), known)
 
 
-def repeated(keys: DataFrame, key: str) -> DataFrame:
-    """The keys that stand in more than one document, with the smallest doc_id of each."""
-    return keys.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
-        "first < last").select(key, "first")
+class PassageFinder:
+    """An Aho-Corasick automaton over passages of earlier documents.
+
+    Its patterns are phrases of half a window, cut from the passages without overlap, so a
+    window of a passage always holds a whole phrase.  From a phrase found in a text the match
+    is extended word by word, and counts if it has a window's length.
+    """
+
+    def __init__(self, passages: list[tuple[int, str]], size: int):
+        self.size, self.phrase = size, (size + 1) // 2
+        self.passages = [(source, text.split(" ")) for source, text in passages]
+        places: dict[str, list[tuple[int, int]]] = {}
+        for n, (_, words) in enumerate(self.passages):
+            for i in range(0, len(words) - self.phrase + 1, self.phrase):
+                places.setdefault(f" {' '.join(words[i : i + self.phrase])} ", []).append((n, i))
+        self.automaton = ahocorasick.Automaton()
+        for phrase, found in places.items():
+            self.automaton.add_word(phrase, (len(phrase), found))
+        self.automaton.make_automaton()
+
+    def covered(self, doc_id: int, words: list[str]) -> bytearray:
+        """For each word, 1 if a window of a passage from a smaller doc_id covers it."""
+        flags = bytearray(len(words))
+        if not len(self.automaton) or len(words) < self.size:
+            return flags
+        starts = list(accumulate((len(word) + 1 for word in words), initial=0))
+        done: dict[tuple[int, int], int] = {}  # where the last match on a diagonal ended
+        for end, (length, places) in self.automaton.iter(f" {' '.join(words)} "):
+            at = bisect_right(starts, end - length + 1) - 1
+            for n, i in places:
+                source, passage = self.passages[n]
+                if source >= doc_id or done.get((n, at - i), 0) > at:
+                    continue
+                first, last, shift = at, at + self.phrase, i - at
+                while first and first + shift and words[first - 1] == passage[first - 1 + shift]:
+                    first -= 1
+                while last < len(words) and last + shift < len(passage) and words[last] == passage[last + shift]:
+                    last += 1
+                done[n, at - i] = last
+                if last - first >= self.size:
+                    flags[first:last] = b"\1" * (last - first)
+        return flags
 
 
 def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -55,11 +99,12 @@ def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     doc_id, text (as given), kept (the words that stay, joined by one space), n_words,
     n_removed, and others: a struct of the input's further columns.
 
-    Windows are found in two steps, since most stand in one document only.  First the
-    anchors of all documents are counted, about one for every four words.  Then windows are
-    compared, but only those whose anchor recurs.  Both are counted with partial
-    aggregation, and what recurs goes back to its documents, each of which is searched on
-    its own.  Equal windows are told by 64-bit hashes.
+    Recurring windows are confirmed in two steps, since most stand in one document only.
+    First the anchors of all documents are counted, about one for every four words; then the
+    windows whose anchor recurs.  Where windows first stand, their runs are cut out as
+    passages.  Each document gets the passages of the blocks that it shares a window with,
+    and automata of the passages, one for each few hundred documents, find every occurrence.
+    Hashes only choose what is sent where; the automata compare the words themselves.
 
     Null texts have no words.  Documents with a null doc_id are neither searched nor
     changed.  Rows that repeat a doc_id don't repeat each other.  An empty table gives an
@@ -87,34 +132,60 @@ def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
             for first, data, offsets in text_chunks(batch["text"]):
                 found = Windows(data, offsets, size)
                 recurs = listed(found.anchor, found.row, batch["marks"], first, len(offsets) - 1)
+                row = found.row[recurs]
+                block = (found.start[recurs] - found.words.first[row]) // BLOCK_WORDS
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.hash[recurs].view(np.int64)), pa.array(ids[first + found.row[recurs]])], ["window", "doc_id"])
+                    [pa.array(found.hash[recurs].view(np.int64)), pa.array(ids[first + row]), pa.array(block.astype(np.int32))],
+                    ["window", "doc_id", "block"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, total, removed = [], [], []
+            ids = batch["doc_id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
                 found = Windows(data, offsets, size)
-                gone = found.start[listed(found.hash, found.row, batch["marks"], first, len(offsets) - 1)]
-                count = len(found.words.starts)
-                stays = np.cumsum(np.bincount(gone, minlength=count + size) - np.bincount(gone + size, minlength=count + size)) == 0
-                for row, (start, words) in enumerate(zip(found.words.first.tolist(), found.words.counts.tolist())):
-                    own = data[offsets[row] : offsets[row + 1]].tobytes().split()
-                    flags = stays[start : start + words]
-                    kept.append(b" ".join(compress(own, flags.tolist())))
-                    total.append(words)
-                    removed.append(words - int(flags.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
-                 pa.array(removed, pa.int64()), batch["others"]], ["doc_id", "text", "kept", "n_words", "n_removed", "others"])
+                chosen = np.flatnonzero(listed(found.hash, found.row, batch["marks"], first, len(offsets) - 1))
+                start, row = found.start[chosen], found.row[chosen]
+                block = (start - found.words.first[row]) // BLOCK_WORDS
+                heads = np.flatnonzero(np.r_[True, (np.diff(start) != 1) | (np.diff(row) != 0) | (np.diff(block) != 0)]) if len(start) else start
+                tails = np.r_[heads[1:], len(start)][: len(heads)] - 1
+                begins, ends = found.words.starts[start[heads]], found.words.ends[start[tails] + size - 1]
+                texts = [b" ".join(data[a:b].tobytes().split()) for a, b in zip(begins.tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[first + row[heads]]), pa.array(block[heads].astype(np.int32)), pa.array(texts, pa.binary()).cast(pa.string())],
+                    ["first", "block", "passage"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), SHARD_ROWS):
+                batch = whole.slice(start, SHARD_ROWS)
+                sources = {(x["first"], x["passage"]) for some in batch["passages"].to_pylist() for x in some or ()}
+                finder = PassageFinder(sorted(sources), size)
+                kept, total, removed = [], [], []
+                for doc_id, text, some in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["passages"]):
+                    words = [word.decode() for word in (text or "").encode().split()]
+                    gone = finder.covered(doc_id, words) if some.is_valid else bytearray(len(words))
+                    kept.append(" ".join(compress(words, (not flag for flag in gone))))
+                    total.append(len(words))
+                    removed.append(sum(gone))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["text"], pa.array(kept, pa.string()), pa.array(total, pa.int64()),
+                     pa.array(removed, pa.int64()), batch["others"]], ["doc_id", "text", "kept", "n_words", "n_removed", "others"])
 
     held = written(texts.mapInArrow(anchors, "anchor long, doc_id long"), "anchors")
-    recurring = written(repeated(held, "anchor").select("anchor"), "recurring-anchors")
+    recurring = written(held.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select("anchor"), "recurring-anchors")
     marks = written(held.join(recurring.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks")), "marks")
-    found = written(texts.join(marks, "doc_id").mapInArrow(windows, "window long, doc_id long"), "windows")
-    firsts = written(repeated(found, "window"), "recurring-windows")
-    gone = written(found.join(firsts.hint("shuffle_hash"), "window").where("first < doc_id")
-                   .groupBy("doc_id").agg(F.collect_set("window").alias("marks")), "repeats")
+    found = written(texts.join(marks, "doc_id").mapInArrow(windows, "window long, doc_id long, block int"), "windows")
+    firsts = written(
+        found.groupBy("window").agg(F.min(F.struct("doc_id", "block")).alias("source"), F.max("doc_id").alias("last"))
+        .where("source.doc_id < last").select("window", F.col("source.doc_id").alias("first"), F.col("source.block").alias("source_block")),
+        "recurring-windows")
+    shared = written(found.join(firsts.hint("shuffle_hash"), "window").where("first < doc_id")
+                     .select("doc_id", "first", F.col("source_block").alias("block")).distinct(), "shared-blocks")
+    chosen = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("window").alias("marks"))
+    sources = written(texts.join(chosen, "doc_id").mapInArrow(passages, "first long, block int, passage string"), "passages")
+    sent = written(shared.join(sources, ["first", "block"]).groupBy("doc_id").agg(
+        F.collect_set(F.struct("first", "passage")).alias("passages")), "sent-passages")
     kind = documents.schema["others"].dataType.simpleString()
-    return documents.join(gone, "doc_id", "left").mapInArrow(
+    return documents.join(sent, "doc_id", "left").mapInArrow(
         cut, f"doc_id long, text string, kept string, n_words long, n_removed long, others {kind}")
