@@ -39,10 +39,11 @@ def folded(data: np.ndarray) -> np.ndarray:
 class Templates:
     """Windows over words of which numbers, names and units are replaced by placeholders.
 
-    A name is a capitalised word that doesn't start a line or sentence.
+    A name is a capitalised word that doesn't start a line or sentence.  Without ``names``
+    they stay words, which also finds copies in other capitals.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int, names: bool):
         words = Words(folded(data), offsets, LETTERS)
         self.values, self.size = words.hashes.copy(), size
         if len(words.starts):
@@ -52,7 +53,7 @@ class Templates:
             opens = (padded[at - 1] == 10) | np.isin(padded[at - 2], np.frombuffer(b".!?:\n", np.uint8)) | np.isin(words.starts, offsets)
             digits = np.append(np.cumsum((data >= 48) & (data <= 57)), 0)
             number = digits[words.ends - 1] - digits[words.starts - 1] == words.ends - words.starts
-            name = (letter >= 65) & (letter <= 90) & (behind >= 97) & ~opens
+            name = (letter >= 65) & (letter <= 90) & (behind >= 97) & ~opens & names
             unit = np.isin(words.hashes, unit_hashes())
             unit[1:] &= number[:-1]
             unit[0] = False
@@ -80,15 +81,16 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
         for batch in batches:
             ids = batch["id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
-                found = Templates(data, offsets, size)
-                some = np.arange(len(found.key))
-                if filter_bits is not None:
-                    spot = found.key >> np.uint64(64 - FILTER_BITS)
-                    some = np.flatnonzero(filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
-                slots = [found.slot_values(start) for start in found.start[some].tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + found.row[some]]), pa.array(found.place[some]), pa.array(found.key[some].view(np.int64)),
-                     pa.array(slots, pa.list_(pa.int64()))], ["id", "place", "key", "slots"])
+                for names in (True, False):
+                    found = Templates(data, offsets, size, names)
+                    some = np.arange(len(found.key))
+                    if filter_bits is not None:
+                        spot = found.key >> np.uint64(64 - FILTER_BITS)
+                        some = np.flatnonzero(filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
+                    slots = [found.slot_values(start) for start in found.start[some].tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[first + found.row[some]]), pa.array(found.place[some]), pa.array(found.key[some].view(np.int64)),
+                         pa.array(slots, pa.list_(pa.int64()))], ["id", "place", "key", "slots"])
 
     return texts.where("id is not null").mapInArrow(run, "id long, place long, key long, slots array<long>")
 
