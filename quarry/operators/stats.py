@@ -224,83 +224,43 @@ def mode_of(counts: list[tuple[object, int]]):
     return min(v for v, n in counts if n == top)
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = (),
-                    buckets: int = 4096, exact_limit: int = 1_000_000) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact per-group quantiles without holding a whole group in one task.
 
     Same definition as Spark's ``percentile``: position ``p (n - 1)`` interpolated
-    linearly between the neighbouring order statistics.  Values are first counted per
-    (group, value) with a map-side combine.  Every wanted order statistic then keeps a
-    candidate value range: the counts inside it are bucketed into ``buckets``
-    equal-width buckets, the bucket holding the rank becomes the new range, and this
-    repeats until the range holds one distinct value; a range of at most
-    ``exact_limit`` distinct values is ordered by value directly in one last step.
-    Each step reads the counts once and keeps at most ``max(buckets, exact_limit)``
-    rows per order statistic in any window, so a group holding most of the rows is
-    still split across tasks.  Returns the group columns
-    and ``q<i>`` per probability; groups with no values are absent.
+    linearly between the neighbouring order statistics.  Values are counted per (group,
+    value) with a map-side combine and range-partitioned by group and value, so a group
+    with most of the rows spreads over many tasks.  Row counts per partition give each
+    partition its offset in a group; the values at the wanted ranks are then read off
+    running sums within partitions.  Returns the group columns and ``q<i>`` per
+    probability; groups with no values are absent.
     """
-    from pyspark import StorageLevel
-
     from quarry.session import cut_lineage
 
-    def keep(frame: DataFrame) -> DataFrame:
-        # Reused by every step; small next to the input, and recomputable if lost.
-        return frame.persist(StorageLevel.MEMORY_AND_DISK)
-
-    group_cols = list(group_cols)
-    keyless = not group_cols
-    if keyless:
-        df, group_cols = df.withColumn("_k", F.lit(0)), ["_k"]
-    counts = keep(
-        df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    sizes = counts.groupBy(*group_cols).agg(
-        F.sum("_n").alias("_total"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.count(F.lit(1)).alias("_distinct"))
-    pos = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]
-    stats = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.lit(side).alias("_side"),
-                 (F.floor(x) if side == 0 else F.ceil(x)).cast("bigint").alias("_rank"),
-                 (x - F.floor(x)).alias("_frac"))
-        for i, x in enumerate(pos) for side in (0, 1)]))
-    targets = keep(sizes.select(*group_cols, "_lo", "_hi", "_distinct", F.lit(0).cast("bigint").alias("_before"),
-                                       stats.alias("_s")).select("*", "_s.*").drop("_s"))
-    tkeys = ["_i", "_side", "_rank", "_frac"]
-    # Two rows per probability and group: broadcast them while that table is small.
-    def still_open(frame: DataFrame):
-        # One small job per step: how many order statistics and whether any is unresolved.
-        return frame.agg(F.count(F.lit(1)).alias("n"), F.max("_distinct").alias("d")).first()
-
-    probe = still_open(targets)
-    small = probe["n"] <= 200_000
-    steps = 0
-    while (probe["d"] or 0) > 1:
-        open_ = targets.where(F.col("_distinct") > 1)
-        done = targets.where(F.col("_distinct") <= 1)
-        cand = join_on_keys(counts, F.broadcast(open_) if small else open_, group_cols).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        half = F.col("_hi") / 2 - F.col("_lo") / 2
-        # A range with few distinct values is ordered by the values themselves (last step).
-        bucket = F.when(F.col("_distinct") <= max(buckets, exact_limit), F.col("_v")).otherwise(F.least(
-            F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / half * buckets), F.lit(buckets - 1)).cast("double"))
-        per = cand.groupBy(*group_cols, *tkeys, "_before", bucket.alias("_b")).agg(
-            F.sum("_n").alias("_bn"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"),
-            F.count(F.lit(1)).alias("_bd"))
-        w = Window.partitionBy(*group_cols, *tkeys).orderBy("_b")
-        per = per.withColumn("_end", F.col("_before") + F.sum("_bn").over(w))
-        hit = per.where((F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_bn")))
-        step = hit.select(*group_cols, F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"),
-                          F.col("_bd").alias("_distinct"), (F.col("_end") - F.col("_bn")).alias("_before"), *tkeys)
-        steps += 1
-        # Persisted steps keep the plan short; every tenth step is also written out.
-        targets = cut_lineage(done.unionByName(step)) if steps % 10 == 0 else keep(done.unionByName(step))
-        probe = still_open(targets)
-    found = targets.select(*group_cols, "_i", "_side", "_frac", F.col("_lo").alias("_x"))
-    low = found.where(F.col("_side") == 0).drop("_side")
-    high = found.where(F.col("_side") == 1).select(*group_cols, "_i", F.col("_x").alias("_y"))
-    pair = join_on_keys(low, high.withColumnRenamed("_i", "_j"), group_cols).where(F.col("_i") == F.col("_j"))
-    q = F.when(F.col("_frac") == 0, F.col("_x")).otherwise(
-        (1 - F.col("_frac")) * F.col("_x") + F.col("_frac") * F.col("_y"))
-    wide = pair.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_i", q))).alias("_m"))
-    out = wide.select(*group_cols, *[F.col("_m")[i].alias(f"q{i}") for i in range(len(probs))])
-    return out.drop("_k") if keyless else out
+    keys = list(group_cols) or ["_k"]
+    if not group_cols:
+        df = df.withColumn("_k", F.lit(0))
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    ranged = cut_lineage(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size")).select(
+        *keys, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(group).alias("_total"))
+    run = Window.partitionBy("_part", *keys).orderBy("_v")
+    placed = join_on_keys(ranged, offsets, [*keys, "_part"]).withColumn("_end", F.col("_before") + F.sum("_n").over(run))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v")))
+
+    places = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]
+    found = placed.groupBy(*keys).agg(
+        F.first("_total").alias("_total"), *[at(F.floor(x)).alias(f"_low{i}") for i, x in enumerate(places)],
+        *[at(F.ceil(x)).alias(f"_high{i}") for i, x in enumerate(places)])
+
+    def between(i: int, place: Column) -> Column:
+        part = place - F.floor(place)
+        return F.when(part == 0, F.col(f"_low{i}")).otherwise((1 - part) * F.col(f"_low{i}") + part * F.col(f"_high{i}"))
+
+    return found.select(*group_cols, *[between(i, x).alias(f"q{i}") for i, x in enumerate(places)])

@@ -109,7 +109,9 @@ def acf(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
     whole = Window.partitionBy(*keys)
     sized = df.where(F.col(value_col).isNotNull()).withColumn("_n", F.count(F.lit(1)).over(whole))
     limit = lag_limit if lag_limit is not None else max_acf_lag(F.col("_n"))
-    sized = sized.withColumn("_K", limit)
+    # Deviations of equal values from their mean need not be exactly 0.
+    constant = F.min(value_col).over(whole) == F.max(value_col).over(whole)
+    sized = sized.withColumn("_K", limit).withColumn("_constant", constant)
     k_max = sized.agg(F.max("_K")).first()[0]
     if k_max is None:
         schema = df.select(*keys).schema.add("lag_hours", T.IntegerType()).add("acf", T.DoubleType()) \
@@ -118,14 +120,15 @@ def acf(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
     k_max = max(int(k_max), 0)
     dev = sized.withColumn("_d", F.col(value_col) - F.avg(value_col).over(whole))
     w = Window.partitionBy(*keys).orderBy(order_col)
-    prods = dev.select(*keys, "_n", "_K", *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"_p{k}")
+    prods = dev.select(*keys, "_n", "_K", "_constant", *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"_p{k}")
                                           for k in range(k_max + 1)])
     sums = prods.groupBy(*keys).agg(F.first("_n").alias("_n"), F.first("_K").alias("_K"),
+                                    F.first("_constant").alias("_constant"),
                                     *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(k_max + 1)])
-    long = sums.select(*keys, "_n", "_K", "_s0", F.posexplode(F.array(*[F.col(f"_s{k}") for k in range(k_max + 1)]))
+    long = sums.select(*keys, "_n", "_K", "_constant", "_s0", F.posexplode(F.array(*[F.col(f"_s{k}") for k in range(k_max + 1)]))
                        .alias("lag_hours", "_s")).where(F.col("lag_hours") <= F.col("_K"))
     value = F.when(F.col("lag_hours") == 0, F.lit(1.0)).otherwise(F.try_divide(F.col("_s"), F.col("_s0")))
-    long = long.withColumn("acf", F.when(F.col("_s0") == 0, F.when(F.col("lag_hours") == 0, F.lit(1.0)))
+    long = long.withColumn("acf", F.when(F.col("_constant"), F.when(F.col("lag_hours") == 0, F.lit(1.0)))
                            .otherwise(value))
     lw = Window.partitionBy(*keys).orderBy("lag_hours").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.coalesce(F.sum(F.when(F.col("lag_hours") > 0, F.col("acf") * F.col("acf"))).over(lw), F.lit(0.0))

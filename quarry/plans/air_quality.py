@@ -279,6 +279,9 @@ def order_sweep(series: DataFrame, keys: list[str], max_p: int = MAX_ORDER) -> t
     """
     train = with_lags(series.where(F.col("split") == "train"), keys, "hour_local", "hourly_value", max_p)
     coefs = order_sweep_coefficients(train, keys, "hourly_value", max_p)
+    # A series without training hours has every order too, with no equations.
+    orders = series.select(*keys).distinct().withColumn("p", F.explode(F.sequence(F.lit(1), F.lit(max_p))))
+    coefs = orders.join(coefs, [*keys, "p"], "left").withColumn("n_obs", F.coalesce("n_obs", F.lit(0)))
     table = coefs.withColumn("mae", F.when(F.col("n_obs") >= F.col("p") + 1, F.col("mae")))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("mae").asc_nulls_last(), F.col("p")))
     table = table.withColumn("is_best", (rank == 1) & F.col("mae").isNotNull())
@@ -292,18 +295,19 @@ def pm25_ar_order_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("p", "n_obs", "mae", "is_best")
 
 
-def _best_model(spark: SparkSession, data_dir: str):
+def _best_model(spark: SparkSession, data_dir: str, p: int | None = None):
+    """The series and its model of order ``p``, by default the best order."""
     from quarry.session import cut_lineage
 
     series = cut_lineage(pm25_series(spark, data_dir))
     _, coefs = order_sweep(series, SERIES_KEYS)
-    best = coefs.where(F.col("is_best")).first()
+    best = coefs.where(F.col("is_best") if p is None else F.col("p") == p).first()
     return series, best
 
 
-def pm25_ar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intercept and lag coefficients of the best-order model."""
-    _, best = _best_model(spark, data_dir)
+def pm25_ar_fit(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
+    """Intercept and lag coefficients of the model of order ``p`` (default: the best order)."""
+    _, best = _best_model(spark, data_dir, p)
     rows = [("const", float(best["coef"][0]))] + [(f"lag_{i}", float(v)) for i, v in enumerate(best["coef"][1:], 1)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -318,28 +322,28 @@ def _in_sample_best(series: DataFrame, best) -> DataFrame:
         "residual", F.col("actual") - F.col("fitted"))
 
 
-def pm25_ar_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted values and residuals of the best-order model on its training hours."""
-    series, best = _best_model(spark, data_dir)
+def pm25_ar_in_sample(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
+    """Fitted values and residuals of the model of order ``p`` (default: the best order) on its training hours."""
+    series, best = _best_model(spark, data_dir, p)
     return _in_sample_best(series, best)
 
 
-def pm25_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin histogram of the best model's training residuals."""
-    series, best = _best_model(spark, data_dir)
+def pm25_residual_histogram(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
+    """Ten-bin histogram of the model's training residuals."""
+    series, best = _best_model(spark, data_dir, p)
     return histogram(_in_sample_best(series, best), "residual", 10)
 
 
-def pm25_residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Autocorrelation of the best model's training residuals."""
-    series, best = _best_model(spark, data_dir)
+def pm25_residual_acf(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
+    """Autocorrelation of the model's training residuals."""
+    series, best = _best_model(spark, data_dir, p)
     res = _in_sample_best(series, best).withColumn("_series", F.lit(1))
     return acf(res, ["_series"], "hour_local", "residual").select("lag_hours", "acf", "band")
 
 
-def pm25_ar_forecast_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast for the hour after the training period from the best-order model."""
-    series, best = _best_model(spark, data_dir)
+def pm25_ar_forecast_next(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
+    """Forecast for the hour after the training period from the model of order ``p`` (default: the best order)."""
+    series, best = _best_model(spark, data_dir, p)
     p = int(best["p"])
     train = with_lags(series.where(F.col("split") == "train"), SERIES_KEYS, "hour_local", "hourly_value", p)
     last = train.where(F.col("t") == train_count(F.col("n"), TRAIN_FRACTION) - 1)

@@ -75,3 +75,16 @@ def test_walk_forward_short_history(spark, min_eq, expect_null):
     got = _walk(spark, y, 26, min_eq)
     assert len(got) == 4
     assert all(v is None for v in got) == expect_null
+
+
+def test_order_sweep_keeps_one_hour_series(spark):
+    from quarry.plans.air_quality import order_sweep
+
+    rows = [("long", h, float(h % 7), "train", 60, h) for h in range(60)] + [("short", 0, 1.0, "test", 1, 0)]
+    series = spark.createDataFrame(rows, "s string, hour int, hourly_value double, split string, n long, t long").selectExpr(
+        "s", "timestamp_seconds(hour * 3600L) as hour_local", "hourly_value", "split", "n", "t")
+    table, _ = order_sweep(series, ["s"])
+    short = table.where("s = 'short'").collect()
+    assert sorted(r.p for r in short) == list(range(1, 31))
+    assert all(r.n_obs == 0 and r.mae is None and not r.is_best for r in short)
+    assert table.where("s = 'long'").count() == 30

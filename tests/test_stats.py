@@ -54,7 +54,7 @@ def test_describe_value_shares_null_profile(spark):
     assert prof["x"].null_share == 0.25 and prof["x"].has_null and prof["s"].data_type == "string"
 
 
-def test_exact_quantiles_equal_numpy_when_refined(spark):
+def test_exact_quantiles_equal_numpy(spark):
     # Skewed groups: one holds most rows, one a single value repeated, a null group,
     # repeated values and extreme magnitudes.
     rnd = random.Random(7)
@@ -67,14 +67,28 @@ def test_exact_quantiles_equal_numpy_when_refined(spark):
     for g, v in rows:
         if v is not None:
             expected.setdefault(g, []).append(v)
-    # Small bucket counts and no direct ordering force several refinement steps.
-    for buckets, limit in [(4, 50), (16, 0), (4096, 1_000_000)]:
-        got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], buckets=buckets, exact_limit=limit).collect()}
-        assert set(got) == set(expected)
-        for g, vals in expected.items():
-            want = np.quantile(np.array(vals), probs)
-            for i, w in enumerate(want):
-                assert math.isclose(got[g][f"q{i}"], w, rel_tol=1e-12, abs_tol=1e-12), (buckets, g, i)
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    assert set(got) == set(expected)
+    for g, vals in expected.items():
+        want = np.quantile(np.array(vals), probs)
+        for i, w in enumerate(want):
+            assert math.isclose(got[g][f"q{i}"], w, rel_tol=1e-12, abs_tol=1e-12), (g, i)
     whole = quantiles(df, "v", [0.5]).first().q0
     assert whole == np.quantile([v for _, v in rows if v is not None], 0.5)
     assert quantiles(df.where("g = 'empty'"), "v", [0.5]).first().q0 is None
+
+
+def test_quantiles_follow_a_rewritten_file_and_leave_no_cache(spark, tmp_path):
+    import pandas as pd
+
+    path = str(tmp_path / "values.parquet")
+    for shift in (0, 450):
+        pd.DataFrame({"v": [float(i + shift) for i in range(101)]}).to_parquet(path)
+        assert quantiles(spark.read.parquet(path), "v", [0.5]).first().q0 == 50.0 + shift
+    assert not spark.sparkContext._jsc.getPersistentRDDs() or not spark._jsparkSession.sharedState().cacheManager().numCachedEntries()
+
+
+def test_quantiles_with_infinite_values(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(99)] + [(math.inf,), (-math.inf,)], "v double")
+    row = exact_quantiles(df, "v", [0.0, 0.5, 1.0]).first()
+    assert (row.q0, row.q1, row.q2) == (-math.inf, 49.0, math.inf)

@@ -44,8 +44,9 @@ def test_acf_example_and_band(spark):
 
 
 def test_acf_constant_series_is_null(spark):
-    rows = {r.lag_hours: r for r in acf(_series(spark, [3] * 12), ["s"], "i", "v").collect()}
-    assert rows[0].acf == 1.0 and rows[1].acf is None and rows[1].band is None
+    for value in (3, 0.1):  # the mean of twelve 0.1 is not 0.1
+        rows = {r.lag_hours: r for r in acf(_series(spark, [value] * 12), ["s"], "i", "v").collect()}
+        assert rows[0].acf == 1.0 and rows[1].acf is None and rows[1].band is None
 
 
 def test_pacf_matches_yule_walker(spark):
