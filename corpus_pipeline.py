@@ -3,6 +3,10 @@
 ``run(spark, data_dir)`` applies them to the documents table.  Each stage is a function of
 (spark, documents, data_dir); its result is written as Parquet and read again for the next.
 All stages but the last return the columns of documents.
+
+Documents without an id can't be told apart: no stage drops or changes them.  Documents with
+null, empty or blank texts are near duplicates of each other, so the first of them stays.
+Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -29,13 +33,11 @@ def good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
-
-    Documents without an id can't be told apart from their group and stay.
-    """
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
     groups = simhash_groups(documents.select("doc_id", "text"), shingle=4, radius=4)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(written(copies, "copies"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    kept = documents.where("doc_id is not null").join(written(copies, "copies"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id"]).unionByName(documents.where("doc_id is null"))
 
 
 def fresh_text(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

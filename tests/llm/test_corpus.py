@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm.bpe import encoded, encoding_digests
 from quarry.llm.chat import chat_examples, conversation_digests
 from quarry.llm.components import connected_components
@@ -19,6 +20,7 @@ from quarry.llm.licenses import license_notices
 from quarry.llm.passages import without_repeats
 from quarry.llm.quality import quality_scores
 from quarry.llm.simhash import simhash_groups
+from quarry.llm.tables import written
 from quarry.llm.toxicity import toxicity_scores
 from quarry.llm.urls import url_verdicts
 from quarry.llm.vectors import nearest_vectors, quantized
@@ -174,3 +176,35 @@ def test_chat_examples_round_trip(spark):
         assert got[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in mine).encode()).hexdigest()
         assert (got[conv].n_turns, got[conv].loss_chars, got[conv].loss_sha256) == (len(mine), len(said), hashlib.sha256(said.encode()).hexdigest())
     assert conversation_digests(table.where(F.lit(False))).count() == 0
+
+
+def test_pipeline_stages(spark, tmp_path):
+    question = "how many wagons does the old train pull when it leaves the northern station before noon on a rainy market day"
+    shared = prose(900, 60)
+    texts = {i: prose(i, 80) for i in range(120)} | {i: " ".join(w + "###" for w in prose(i, 80).split()) for i in range(120, 200)}
+    labels = [(i, int(i < 120), 0) for i in texts if i % 2]
+    texts |= {200: texts[3], 201: prose(201, 40) + " once " + shared, 202: prose(202, 40) + " again " + shared, 203: prose(203, 60) + " " + question,
+              204: shared, 205: "", 206: None}
+    rows = [(i, text, None, "x", 1.0) for i, text in texts.items()]
+    rows += [rows[5], (None, prose(301, 50), None, None, None), (None, prose(302, 50), "en", "x", None), (None, None, None, None, None)]
+    schema = "doc_id long, text string, lang string, component_id string, score double"
+    tables = {"documents": spark.createDataFrame(rows, schema), "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
+              "benchmark": spark.createDataFrame([(1, question), (None, None)], "item_id long, text string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    docs, kept = tables["documents"], []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == tables["documents"].columns
+        kept.append({(r.doc_id, r.text) for r in docs.collect()})
+    good, distinct, fresh, clean = ({i for i, _ in some if i is not None} for some in kept)
+    assert len(good & set(range(120, 200))) < 4 and len(good & set(range(120))) > 116
+    assert distinct == good - {200, 206} and sum(i is None for i, _ in kept[1]) == 3
+    assert dict(kept[2])[202] == prose(202, 40) + " again" and 204 not in fresh
+    assert clean == fresh - {203} and sum(i is None for i, _ in kept[3]) == 3
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in tokens.collect()} - {None} == clean and tokens.where("length(ids) <> 4 * n_tokens").isEmpty()
+
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, tables["documents"].limit(0), str(tmp_path)).isEmpty()
