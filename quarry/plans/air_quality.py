@@ -208,9 +208,10 @@ def pm25_source(spark: SparkSession, data_dir: str, site: int = PM25_SITE,
     return series_readings(raw)
 
 
-def pm25_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site-11 PM2.5 hourly series, keyed by (site, measurement), indexed and split."""
-    s = hourly_series(pm25_source(spark, data_dir))
+def pm25_series(spark: SparkSession, data_dir: str, site: int = PM25_SITE,
+                measurement: str = PM25_MEASUREMENT) -> DataFrame:
+    """The hourly series of one site and measurement, keyed by both, indexed and split."""
+    s = hourly_series(pm25_source(spark, data_dir, site, measurement))
     s = index_series(s, SERIES_KEYS, "hour_local")
     return s.withColumn("split", F.when(F.col("t") < train_count(F.col("n"), TRAIN_FRACTION), F.lit("train"))
                         .otherwise(F.lit("test")))
@@ -277,8 +278,7 @@ def order_sweep(series: DataFrame, keys: list[str], max_p: int = MAX_ORDER) -> t
     MAE is null when an order has fewer equations than unknowns (n_obs < p + 1).  The
     best order has the smallest MAE, the smaller order on a tie.
     """
-    train = with_lags(series.where(F.col("split") == "train"), keys, "hour_local", "hourly_value", max_p)
-    coefs = order_sweep_coefficients(train, keys, "hourly_value", max_p)
+    coefs = order_sweep_coefficients(series.where(F.col("split") == "train"), keys, "hourly_value", max_p)
     # A series without training hours has every order too, with no equations.
     orders = series.select(*keys).distinct().withColumn("p", F.explode(F.sequence(F.lit(1), F.lit(max_p))))
     coefs = orders.join(coefs, [*keys, "p"], "left").withColumn("n_obs", F.coalesce("n_obs", F.lit(0)))
@@ -356,8 +356,7 @@ def pm25_ar_forecast_next(spark: SparkSession, data_dir: str, p: int | None = No
 def series_walk_forward(series: DataFrame, keys: list[str], p: int = WALK_FORWARD_ORDER,
                         min_equations: int | None = None) -> DataFrame:
     """Walk-forward forecasts of every test hour of every series."""
-    lagged = with_lags(series, keys, "hour_local", "hourly_value", p)
-    return walk_forward(lagged, keys, "hour_local", "hourly_value", p,
+    return walk_forward(series, keys, "hour_local", "hourly_value", p,
                         train_count(F.col("n"), TRAIN_FRACTION), min_equations)
 
 
@@ -376,8 +375,7 @@ def pm25_multi_step_forecast_mae(spark: SparkSession, data_dir: str, horizons: i
     from quarry.models.autoregression import multi_step_errors
 
     series = pm25_series(spark, data_dir)
-    lagged = with_lags(series, SERIES_KEYS, "hour_local", "hourly_value", order)
-    errors = multi_step_errors(lagged, SERIES_KEYS, "hourly_value", order,
+    errors = multi_step_errors(series, SERIES_KEYS, "hourly_value", order,
                                train_count(F.col("n"), TRAIN_FRACTION), horizons)
     return errors.select("horizon", "n_forecasts",
                          (F.col("abs_error_sum") / F.col("n_forecasts")).alias("mae"))
@@ -418,6 +416,34 @@ def site_series_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
                                min_equations=WALK_FORWARD_ORDER + 1)
 
 
+def site_day_ahead_forecast(spark: SparkSession, data_dir: str, hours: int = 24,
+                            order: int = WALK_FORWARD_ORDER) -> DataFrame:
+    """Forecast of the next 24 hours of every site's particle series, each from its own last hour."""
+    from quarry.models.autoregression import forecasts_ahead
+
+    series = _materialised(particle_series(spark, data_dir))
+    last = series.groupBy(*SERIES_KEYS).agg(F.max("hour_local").alias("last"))
+    ahead = forecasts_ahead(series, SERIES_KEYS, "hourly_value", order, hours)
+    return ahead.join(last, SERIES_KEYS).select(
+        *SERIES_KEYS, "horizon", F.expr("timestampadd(HOUR, horizon, last)").alias("hour_local"), "forecast")
+
+
+def run_site_day_ahead_forecast(spark: SparkSession, input_dir: str, output_dir: str, hours: int = 24,
+                                order: int = WALK_FORWARD_ORDER) -> dict:
+    """Write the forecasts of every site's next hours as a table."""
+    path = os.path.join(output_dir, "day_ahead")
+    site_day_ahead_forecast(spark, input_dir, hours, order).write.mode("overwrite").parquet(path)
+    return {"forecasts": spark.read.parquet(path).count()}
+
+
+def site_particle_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM10 and PM2.5 of every site side by side, for each hour that at least one series covers."""
+    value = lambda name: F.max(F.when(F.col("measurement") == name, F.col("hourly_value")))
+    raw = readings(spark, data_dir).where(F.col("metadata.measurement").isin(*PARTICLE_MEASUREMENTS))
+    return hourly_series(series_readings(raw)).groupBy("site", "hour_local").agg(
+        value("P1").alias("pm10"), value("P2").alias("pm25"))
+
+
 def run_site_series_walk_forward(spark: SparkSession, input_dir: str, output_dir: str,
                                  order: int = WALK_FORWARD_ORDER) -> dict:
     """Write walk-forward forecasts of every site's particle series, partitioned by site.
@@ -455,12 +481,16 @@ def air_quality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("best_p").cast("int"), "test_mae")
 
 
-def run_air_quality_forecast(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
-    """End-to-end PM2.5 job writing every intermediate table below ``output_dir``."""
+def run_air_quality_forecast(spark: SparkSession, input_dir: str, output_dir: str, site: int = PM25_SITE,
+                             measurement: str = PM25_MEASUREMENT, order: int = WALK_FORWARD_ORDER) -> dict:
+    """End-to-end forecast job of one site and measurement, writing every table below ``output_dir``.
+
+    ``order`` is that of the walk-forward model.
+    """
     def out(name: str) -> str:
         return os.path.join(output_dir, name)
 
-    pm25_series(spark, input_dir).write.mode("overwrite").parquet(out("hourly_series"))
+    pm25_series(spark, input_dir, site, measurement).write.mode("overwrite").parquet(out("hourly_series"))
     series = spark.read.parquet(out("hourly_series"))
     series.select("hour_local", "hourly_value", rolling_mean(series, SERIES_KEYS, "hour_local", "hourly_value",
                                                              ROLLING_HOURS).alias("rolling_mean")) \
@@ -476,7 +506,7 @@ def run_air_quality_forecast(spark: SparkSession, input_dir: str, output_dir: st
     histogram(res, "residual", 10).write.mode("overwrite").parquet(out("residual_histogram"))
     acf(res.withColumn("_series", F.lit(1)), ["_series"], "hour_local", "residual").drop("_series") \
         .write.mode("overwrite").parquet(out("residual_acf"))
-    series_walk_forward(series, SERIES_KEYS).write.mode("overwrite").parquet(out("walk_forward"))
+    series_walk_forward(series, SERIES_KEYS, order).write.mode("overwrite").parquet(out("walk_forward"))
     wf = spark.read.parquet(out("walk_forward"))
     test_mae = wf.agg(F.avg(F.abs(F.col("actual") - F.col("forecast")))).first()[0]
     return {"best_p": int(best["p"]), "test_mae": test_mae}
@@ -592,6 +622,13 @@ SELECT lag_hours, acf,
 FROM a
 """
 
+SITE_PARTICLE_ALIGNMENT_SQL = f"""
+WITH s AS ({READINGS_HOURLY_ALL_SITES_SQL}),
+a AS (SELECT site, hour_local, hourly_value AS pm10 FROM s WHERE measurement = 'P1'),
+b AS (SELECT site, hour_local, hourly_value AS pm25 FROM s WHERE measurement = 'P2')
+SELECT site, hour_local, pm10, pm25 FROM a FULL JOIN b USING (site, hour_local)
+"""
+
 SITE_SENSOR_GAPS_SQL = f"""
 WITH s AS ({READINGS_HOURLY_ALL_SITES_SQL}),
 r AS (SELECT *, sum(CAST(observed AS INTEGER)) OVER (PARTITION BY site, measurement ORDER BY hour_local

@@ -46,11 +46,10 @@ def current_series(spark: SparkSession, hours_dir: str) -> DataFrame:
 def refresh_forecasts(spark: SparkSession, hours_dir: str, forecasts_dir: str, order: int = 26,
                       train_fraction: float = 0.9) -> None:
     """Re-forecast every test hour of the current series and replace the forecasts table."""
-    from quarry.models.autoregression import walk_forward, with_lags
+    from quarry.models.autoregression import walk_forward
 
     series = index_series(current_series(spark, hours_dir), SERIES_KEYS, "hour_local")
-    lagged = with_lags(series, SERIES_KEYS, "hour_local", "hourly_value", order)
-    wf = walk_forward(lagged, SERIES_KEYS, "hour_local", "hourly_value", order,
+    wf = walk_forward(series, SERIES_KEYS, "hour_local", "hourly_value", order,
                       train_count(F.col("n"), train_fraction))
     wf.select("hour_local", "actual", "forecast").write.mode("overwrite").parquet(forecasts_dir)
 

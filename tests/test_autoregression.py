@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.models.autoregression import order_sweep_coefficients, walk_forward, with_lags
+from quarry.models.autoregression import forecasts_ahead, order_sweep_coefficients, walk_forward
 from quarry.operators.timeseries import index_series, train_count
 
 
@@ -30,8 +30,7 @@ def _lstsq(y, p):
 
 def test_sweep_recovers_ar2_and_matches_lstsq(spark):
     ys = {"a": _ar2(3000, 1), "b": _ar2(400, 2)}
-    lagged = with_lags(_frame(spark, ys), ["s"], "i", "v", 5)
-    got = {(r.s, r.p): r for r in order_sweep_coefficients(lagged, ["s"], "v", 5).collect()}
+    got = {(r.s, r.p): r for r in order_sweep_coefficients(_frame(spark, ys), ["s"], "v", 5).collect()}
     c = got[("a", 2)].coef
     assert abs(c[0] - 5) < 0.5 and abs(c[1] - 0.6) < 0.05 and abs(c[2] + 0.2) < 0.05
     for key, y in ys.items():
@@ -42,8 +41,7 @@ def test_sweep_recovers_ar2_and_matches_lstsq(spark):
 
 
 def _walk(spark, y, p, min_eq=None):
-    df = with_lags(_frame(spark, {"a": y}), ["s"], "i", "v", p)
-    wf = walk_forward(df, ["s"], "i", "v", p, train_count(F.col("n"), 0.9), min_eq)
+    wf = walk_forward(_frame(spark, {"a": y}), ["s"], "i", "v", p, train_count(F.col("n"), 0.9), min_eq)
     return [r.forecast for r in wf.orderBy("i").collect()]
 
 
@@ -88,3 +86,23 @@ def test_order_sweep_keeps_one_hour_series(spark):
     assert sorted(r.p for r in short) == list(range(1, 31))
     assert all(r.n_obs == 0 and r.mae is None and not r.is_best for r in short)
     assert table.where("s = 'long'").count() == 30
+
+
+def test_walk_forward_takes_the_minimum_norm_solution(spark):
+    y = np.array([5.1] * 95 + [6.0, 4.5, 7.2, 5.9, 5.0])
+    want = []
+    for t in range(90, 100):
+        b = _lstsq(y[:t], 4)
+        want.append(b[0] + sum(b[i] * y[t - i] for i in range(1, 5)))
+    assert np.allclose(_walk(spark, y, 4), want, rtol=1e-7)
+
+
+def test_forecasts_ahead_feed_on_themselves(spark):
+    ys = {"a": _ar2(80, 3), "b": _ar2(60, 8), "short": _ar2(6, 2)}
+    got = {(r.s, r.horizon): r.forecast for r in forecasts_ahead(_frame(spark, ys), ["s"], "v", 3, 5).collect()}
+    for key in ("a", "b"):
+        b, values = _lstsq(ys[key], 3), list(ys[key])
+        for h in range(1, 6):
+            values.append(b[0] + b[1] * values[-1] + b[2] * values[-2] + b[3] * values[-3])
+            assert np.isclose(got[key, h], values[-1], rtol=1e-9)
+    assert [got["short", h] for h in range(1, 6)] == [None] * 5
