@@ -42,15 +42,16 @@ SPLIT_SEED = 42
 VALIDATION_FRACTION = 0.2
 
 
-def label_and_prune(joined: DataFrame) -> DataFrame:
+def label_and_prune(joined: DataFrame, *more: str) -> DataFrame:
     """Label severe damage from the grade's last character and drop post-event columns.
 
-    ``joined`` holds ``b_id``, the structure columns and ``damage_grade``.
+    ``joined`` holds ``b_id``, the structure columns and ``damage_grade``; columns named
+    in ``more`` stay too.
     """
     grade = last_char_int("damage_grade")
     severe = F.when(grade > SEVERE_GRADE, 1).when(grade <= SEVERE_GRADE, 0).cast("int")
     out = joined.withColumn("severe_damage", severe)
-    return out.select(*EXTRACT_COLUMNS)
+    return out.select(*more, *EXTRACT_COLUMNS)
 
 
 def joined_buildings(spark: SparkSession, data_dir: str, district: int | None = 3,
@@ -297,6 +298,32 @@ def damage_classifier(spark: SparkSession, data_dir: str, district: int = 3, dep
     return scored.select("b_id", F.col("prediction").cast("int").alias("severe_damage_pred"))
 
 
+def damage_district_transfer(spark: SparkSession, data_dir: str, district: int = 3, depth: int = 10) -> DataFrame:
+    """Accuracy of one district's damage tree in every other district, beside the commoner class's share."""
+    from quarry.operators.encoding import apply_codes
+
+    model, codes, _, _ = final_tree(spark, data_dir, district, depth)
+    joined = joined_buildings(spark, data_dir, None, keep_district=True).where(F.col("district_id") != district)
+    others = label_and_prune(joined, "district_id").where(F.col("severe_damage").isNotNull())
+    severe = F.avg("severe_damage")
+    return model.transform(apply_codes(others, codes)).groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.greatest(severe, 1 - severe).alias("majority_share"),
+        F.avg((F.col("prediction") == F.col("severe_damage")).cast("int")).alias("accuracy"))
+
+
+def building_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, the mapped buildings that have no structure record, no damage record, or neither."""
+    mapped = read_table(spark, data_dir, "id_map").select("district_id", "building_id").distinct()
+    for name in ("structure", "damage"):
+        present = read_table(spark, data_dir, f"building_{name}").select("building_id").distinct().withColumn(name, F.lit(True))
+        mapped = mapped.join(present, "building_id", "left")
+    no_structure, no_damage = F.col("structure").isNull(), F.col("damage").isNull()
+    return mapped.groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("n_buildings"), F.count_if(no_structure).alias("n_no_structure"),
+        F.count_if(no_damage).alias("n_no_damage"), F.count_if(no_structure & no_damage).alias("n_neither"),
+        F.count_if(~no_structure & ~no_damage).alias("n_complete"))
+
+
 def damage_unseen_levels(spark: SparkSession, data_dir: str, district: int = 3) -> DataFrame:
     """Text-feature levels of the scoring table absent from the district extract.
 
@@ -448,3 +475,13 @@ SELECT feature, level_text, count(*) AS n_rows FROM te
 WHERE NOT EXISTS (SELECT 1 FROM se WHERE se.feature = te.feature AND se.level_text IS NOT DISTINCT FROM te.level_text)
 GROUP BY feature, level_text
 """
+
+BUILDING_JOIN_LOSSES_SQL = """
+WITH m AS (SELECT DISTINCT district_id, building_id FROM id_map),
+f AS (SELECT district_id, building_id IN (SELECT building_id FROM building_structure) AS s,
+        building_id IN (SELECT building_id FROM building_damage) AS d FROM m)
+SELECT district_id, count(*) AS n_buildings, count(*) FILTER (WHERE NOT s) AS n_no_structure,
+  count(*) FILTER (WHERE NOT d) AS n_no_damage, count(*) FILTER (WHERE NOT s AND NOT d) AS n_neither,
+  count(*) FILTER (WHERE s AND d) AS n_complete
+FROM f GROUP BY district_id
+"""

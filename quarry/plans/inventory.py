@@ -7,25 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources import TABLE_SCHEMAS, read_table
+from quarry.sources import TABLE_SCHEMAS
 
 
 def dataset_shape_report(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Rows (repeats included) and top-level columns of each raw table.
 
-    Each table contributes one count over its own scan (no column is read for a
-    count); the per-table rows are stacked into one result.
+    Columns are those that the table has, not those declared for it.  Each table
+    contributes one count over its own scan (no column is read for a count); the
+    per-table rows are stacked into one result.
     """
     names = tables or list(TABLE_SCHEMAS)
     parts = []
     for name in names:
-        df = read_table(spark, data_dir, name)
+        df = spark.read.parquet(f"{data_dir}/{name}.parquet")
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")))
     return reduce(DataFrame.unionByName, parts)
 
 
 DATASET_SHAPE_REPORT_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS n_rows, {len(schema.fields)} AS n_columns FROM {name}"
-    for name, schema in TABLE_SCHEMAS.items()
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE {name})) AS n_columns FROM {name}"
+    for name in TABLE_SCHEMAS
 )

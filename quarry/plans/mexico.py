@@ -30,6 +30,9 @@ WRANGLED_COLUMNS = [
     "listing_id", "source_file", "price_aprox_usd", "surface_total_in_m2", "surface_covered_in_m2",
     "price_usd_per_m2", "floor_no", "rooms", "expenses", "lat", "lon", "borough",
 ]
+#: Raw columns that the cleaned table is made from, and those that only the filters read.
+KEPT_RAW_COLUMNS = [c for c in WRANGLED_COLUMNS if c not in ("lat", "lon", "borough")] + ["lat_lon", "place_with_parent_names"]
+RAW_COLUMNS = [*KEPT_RAW_COLUMNS, "property_type"]
 NUMERIC_FEATURES = ["surface_covered_in_m2", "lat", "lon"]
 TEXT_FEATURES = ["borough"]
 TARGET = "price_aprox_usd"
@@ -95,7 +98,7 @@ def wrangle(raw: DataFrame) -> DataFrame:
     """
     from quarry.session import cut_lineage
 
-    trimmed = cut_lineage(trimmed_rows(raw))
+    trimmed = cut_lineage(trimmed_rows(raw.select(*RAW_COLUMNS)).select(*KEPT_RAW_COLUMNS))
     lat, lon = split_pair("lat_lon")
     derived = trimmed.withColumns({"lat": lat, "lon": lon,
                                    "borough": path_part("place_with_parent_names", BOROUGH_PART)})
@@ -204,6 +207,37 @@ def mexico_apartment_price_model(spark: SparkSession, data_dir: str) -> DataFram
     return model.transform(test).select("listing_id", F.col("prediction").alias("predicted_price_usd"))
 
 
+def mexico_price_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covered area and price of every cleaned apartment: the points of a scatter chart."""
+    return mexico_listings_wrangle(spark, data_dir).select("listing_id", "surface_covered_in_m2", TARGET)
+
+
+def mexico_price_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates and price of every cleaned apartment that has both: the points of a map."""
+    return mexico_listings_wrangle(spark, data_dir).where("lat is not null and lon is not null").select(
+        "listing_id", "lat", "lon", TARGET)
+
+
+def mexico_price_file_holdout(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Error of the price model and of the mean price on each source file, learnt from all other files.
+
+    One fit per source file, of which an export has a handful.  Both errors are null if
+    there is no other file.
+    """
+    cleaned = training_table(spark, data_dir)
+    sizes = {r["source_file"]: r["count"] for r in cleaned.groupBy("source_file").count().collect()}
+    rows = []
+    for name, n_test in sorted(sizes.items()):
+        train, test = cleaned.where(F.col("source_file") != name), cleaned.where(F.col("source_file") == name)
+        errors = (None, None)
+        if n_train := sum(sizes.values()) - n_test:
+            mean = train.agg(F.avg(TARGET)).first()[0]
+            errors = fit_price_model(train, alpha).transform(test).agg(
+                F.avg(F.abs(F.col(TARGET) - F.col("prediction"))), F.avg(F.abs(F.col(TARGET) - F.lit(mean)))).first()
+        rows.append((name, n_train, n_test, *errors))
+    return spark.createDataFrame(rows, "source_file string, n_train bigint, n_test bigint, model_mae double, baseline_mae double")
+
+
 def mexico_unseen_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows whose borough the model never saw (or is missing): they get no borough effect.
 
@@ -324,3 +358,9 @@ SELECT borough, count(*) AS n_rows FROM mexico_test_features t
 WHERE borough IS NULL OR borough NOT IN (SELECT borough FROM w WHERE borough IS NOT NULL)
 GROUP BY borough
 """
+
+MEXICO_PRICE_BY_AREA_SQL = f"SELECT listing_id, surface_covered_in_m2, price_aprox_usd FROM ({MEXICO_LISTINGS_WRANGLE_SQL})"
+
+MEXICO_PRICE_BY_LOCATION_SQL = f"""
+SELECT listing_id, lat, lon, price_aprox_usd FROM ({MEXICO_LISTINGS_WRANGLE_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""

@@ -25,6 +25,7 @@ CASES = [
     (A.pm25_rolling_mean, A.PM25_ROLLING_MEAN_SQL),
     (A.pm25_acf, A.PM25_ACF_SQL),
     (A.readings_hourly_all_sites, A.READINGS_HOURLY_ALL_SITES_SQL),
+    (A.site_particle_alignment, A.SITE_PARTICLE_ALIGNMENT_SQL),
     (A.site_sensor_gaps, A.SITE_SENSOR_GAPS_SQL),
     (BR.brazil_listings_harmonize, BR.BRAZIL_HARMONIZED_SQL),
     (BR.brazil_price_by_region, BR.BRAZIL_PRICE_BY_REGION_SQL),
@@ -56,6 +57,9 @@ CASES = [
     (M.mexico_price_histogram, M.MEXICO_PRICE_HISTOGRAM_SQL),
     (M.mexico_borough_price_stats, M.MEXICO_BOROUGH_PRICE_STATS_SQL),
     (M.mexico_unseen_boroughs, M.MEXICO_UNSEEN_BOROUGHS_SQL),
+    (M.mexico_price_by_area, M.MEXICO_PRICE_BY_AREA_SQL),
+    (M.mexico_price_by_location, M.MEXICO_PRICE_BY_LOCATION_SQL),
+    (B.building_join_losses, B.BUILDING_JOIN_LOSSES_SQL),
     (B.damage_unseen_levels, B.DAMAGE_UNSEEN_LEVELS_SQL),
 ]
 
