@@ -31,6 +31,7 @@ def _jobs():
         "mexico-price-model": mexico.run_mexico_price_model,
         "pm25-forecast": air_quality.run_air_quality_forecast,
         "site-walk-forward": air_quality.run_site_series_walk_forward,
+        "site-day-ahead": air_quality.run_site_day_ahead_forecast,
         "readings-ingest": air_quality.run_readings_ingest,
         "damage-classifier": buildings.run_damage_classifier,
     }
