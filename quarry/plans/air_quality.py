@@ -150,15 +150,18 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(readings(spark, data_dir))
 
 
-def run_readings_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
+def run_readings_ingest(spark: SparkSession, input_dir: str, output_dir: str, files_per_day: int = 4) -> dict:
     """Write the quarantine (with reasons) and the flat readings partitioned by site and day.
 
     Both writes replace their whole table, so a rerun after a stop leaves the same result.
+    A site's day is written by up to ``files_per_day`` tasks, one file each: few files, and
+    no task gets all of a busy site.
     """
     raw = readings(spark, input_dir)
     raw.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
-    ingest(raw).write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
+    flat = ingest(raw).repartition("site", "day_utc", F.pmod(F.xxhash64("oid"), F.lit(files_per_day)))
+    flat.write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
     return {"readings": spark.read.parquet(os.path.join(output_dir, "readings")).count()}
 
 

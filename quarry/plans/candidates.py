@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions import half_precision, keep_digits, level_rank, map_values, ordered_label, strip_space
 from quarry.operators.missing import fill_constant, fill_proportional, fill_where, null_rows
 from quarry.operators.stats import mode_of, null_profile, value_counts_of, value_shares
+from quarry.session import cut_lineage
 from quarry.sources import read_table
 
 # Ordered levels of the five ranked attributes, lowest first.
@@ -143,12 +144,13 @@ def shortlist(clean: DataFrame) -> DataFrame:
     (ranks descending, nulls last), so ties share a rank.  Rows are first counted per
     distinct rank tuple (at most the product of the level counts, 12,600), the tuples
     are ranked, and the small tuple table is joined back: no global sort of all rows.
+    The kept rows are read twice, so they are materialised once.
     """
     ranks = {n: level_rank(c, lv) for c, lv, n in RANKED}
     exp_min = EXPERIENCE_LEVELS.index(MIN_EXPERIENCE) + 1
     size_min = COMPANY_SIZE_LEVELS.index(MIN_COMPANY_SIZE) + 1
-    kept = clean.withColumns(ranks).where(
-        (F.col("experience_rank") >= exp_min) & (F.col("company_size_rank") >= size_min))
+    kept = cut_lineage(clean.withColumns(ranks).where(
+        (F.col("experience_rank") >= exp_min) & (F.col("company_size_rank") >= size_min)))
     names = [n for _, _, n in RANKED]
     tuples = kept.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(n).desc_nulls_last() for n in names]
@@ -160,13 +162,8 @@ def shortlist(clean: DataFrame) -> DataFrame:
 
 
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank.
-
-    The cleaned table is read twice (rank tuples and rows), so it is materialised once.
-    """
-    from quarry.session import cut_lineage
-
-    return shortlist(cut_lineage(candidate_clean(spark, data_dir)))
+    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank."""
+    return shortlist(candidate_clean(spark, data_dir))
 
 
 def validate_candidates(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ Each micro-batch of site documents is reduced to per-hour sums and counts and me
 into a stored hour table under its batch id (idempotent, as in
 ``quarry.streaming.hourly``).  The regular series is then rebuilt from the stored
 hours and every test hour is re-forecast walking forward, so a late document that
-changes an earlier hour also changes every forecast that used it.  The forecasts
-table, one row per hour, is replaced after each batch.
+changes an earlier hour also changes every forecast that used it.
+
+The forecasts table is keyed by hour.  Each batch adds only the hours that it changes, as
+a partition named by its id, and an hour's latest row counts.  So the table can be read at
+any time, also while a batch is written, and a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from quarry.operators.timeseries import hour_floor, index_series, local_time, re
 from quarry.sources.tables import AIR_READINGS
 
 SERIES_KEYS = ["site", "measurement"]
+#: ``tested`` is false once an hour has left the forecast hours, as the series grows.
+CHANGES_SCHEMA = "hour_local timestamp_ntz, actual double, forecast double, tested boolean, batch_id long"
 
 
 def _site_hours(docs: DataFrame, site: int, measurement: str, zone: str, outlier_limit: float) -> DataFrame:
@@ -43,15 +48,31 @@ def current_series(spark: SparkSession, hours_dir: str) -> DataFrame:
     return regular_hourly(means, SERIES_KEYS, "hour_local", "v", "hourly_value")
 
 
-def refresh_forecasts(spark: SparkSession, hours_dir: str, forecasts_dir: str, order: int = 26,
+def forecasts_table(spark: SparkSession, forecasts_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The current forecasts, one row per test hour; or those before a batch."""
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(forecasts_dir)
+    if before_batch is not None:
+        changes = changes.where(F.col("batch_id") < before_batch)
+    latest = changes.groupBy("hour_local").agg(
+        F.max_by(F.struct("actual", "forecast", "tested"), "batch_id").alias("latest"))
+    return latest.where("latest.tested").select("hour_local", "latest.actual", "latest.forecast")
+
+
+def refresh_forecasts(spark: SparkSession, hours_dir: str, forecasts_dir: str, batch_id: int, order: int = 26,
                       train_fraction: float = 0.9) -> None:
-    """Re-forecast every test hour of the current series and replace the forecasts table."""
+    """Re-forecast every test hour of the current series and upsert the hours that change."""
     from quarry.models.autoregression import walk_forward
 
     series = index_series(current_series(spark, hours_dir), SERIES_KEYS, "hour_local")
     wf = walk_forward(series, SERIES_KEYS, "hour_local", "hourly_value", order,
                       train_count(F.col("n"), train_fraction))
-    wf.select("hour_local", "actual", "forecast").write.mode("overwrite").parquet(forecasts_dir)
+    spark.createDataFrame([], CHANGES_SCHEMA).write.mode("ignore").partitionBy("batch_id").parquet(forecasts_dir)
+    new = wf.select("hour_local", F.struct("actual", "forecast").alias("new"))
+    old = forecasts_table(spark, forecasts_dir, batch_id).select("hour_local", F.struct("actual", "forecast").alias("old"))
+    changed = new.join(old, "hour_local", "full_outer").where(~F.col("new").eqNullSafe(F.col("old")))
+    (changed.select("hour_local", "new.actual", "new.forecast", F.col("new").isNotNull().alias("tested"),
+                    F.lit(int(batch_id)).cast("long").alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(forecasts_dir))
 
 
 def start_forecast_stream(spark: SparkSession, source_dir: str, hours_dir: str, forecasts_dir: str,
@@ -67,7 +88,7 @@ def start_forecast_stream(spark: SparkSession, source_dir: str, hours_dir: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_hours(batch, hours_dir, batch_id, site, measurement, zone, outlier_limit)
-        refresh_forecasts(batch.sparkSession, hours_dir, forecasts_dir, order)
+        refresh_forecasts(batch.sparkSession, hours_dir, forecasts_dir, batch_id, order)
 
     writer = docs.writeStream.outputMode("append").foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

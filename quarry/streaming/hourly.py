@@ -4,9 +4,10 @@ The stored table is keyed by ``(site, measurement, hour_utc)`` and partitioned b
 day.  Every merged batch first records its own partial aggregate (documents and value
 sum per key) in a batch log, as partitions named by the batch id; then the days it
 touched are recomputed from the log and replaced in the current table.  Writing a
-batch replaces exactly its own log partitions, so merging the same batch twice, or
-rerunning a batch that failed half-way, cannot count a document twice.  The log
-partitions double as the record of merged batch ids.
+batch replaces exactly its own log partitions, so rerunning a batch that failed half-way
+cannot count a document twice.  A batch's id is recorded last; a batch whose id is
+recorded is complete, and merging that id again does nothing.  Batch ids belong to the
+table: give each stream (each checkpoint folder) a table of its own.
 
 The stream reads documents as they arrive, in any order and however late; each
 micro-batch is merged under its (checkpointed) batch id, so a restart replays an
@@ -26,6 +27,7 @@ from quarry.operators.timeseries import hour_floor
 from quarry.sources.tables import AIR_READINGS
 
 HOURLY_KEYS = ["site", "measurement", "hour_utc"]
+MERGED_SCHEMA = "batch_id long"
 MEASUREMENT_VALUES = {"P1": "p1", "P2": "p2", "temperature": "temperature", "humidity": "humidity"}
 
 
@@ -54,17 +56,27 @@ def _current_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "current")
 
 
+def _merged_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ids of the complete batches; the record is created empty where there is none yet."""
+    path = os.path.join(table_dir, "merged")
+    spark.createDataFrame([], MERGED_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(MERGED_SCHEMA).parquet(path)
+
+
 def merge_partials(partials: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge one batch's partial aggregate into the keyed hourly table.
+    """Merge one batch's partial aggregate into the keyed hourly table, unless its id is merged already.
 
     1. The partials are written to the batch log as the partitions ``(day, batch_id)``
        of this batch, replacing them if the batch ran before.
     2. For every day the batch touched, the current table's rows are recomputed as the
        per-key totals over the log and that day's partition is replaced.
-    Replaying a batch rewrites the same log partitions and recomputes the same totals,
+    3. The batch id is recorded as merged.
+    Replaying an unfinished batch rewrites the same log partitions and recomputes the same totals,
     so it can never count a document twice; untouched days are not rewritten.
     """
     spark = partials.sparkSession
+    if not _merged_ids(spark, table_dir).where(F.col("batch_id") == int(batch_id)).isEmpty():
+        return
     logged = partials.withColumn("day", F.to_date("hour_utc")).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     # One file per day partition: a batch's partials and a day's totals are small.
     (logged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -77,6 +89,8 @@ def merge_partials(partials: DataFrame, table_dir: str, batch_id: int) -> None:
     (current.select(*HOURLY_KEYS, "n_readings", "value_sum", "mean_value", "day").repartition("day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(_current_dir(table_dir)))
+    (spark.range(int(batch_id), int(batch_id) + 1, numPartitions=1).toDF("batch_id")
+     .write.mode("append").parquet(os.path.join(table_dir, "merged")))
 
 
 def merge_documents(docs: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -85,10 +99,8 @@ def merge_documents(docs: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Ids of the batches merged so far (recorded by the batch log's partitions)."""
-    if not os.path.exists(_log_dir(table_dir)):
-        return []
-    return sorted(int(r[0]) for r in spark.read.parquet(_log_dir(table_dir)).select("batch_id").distinct().collect())
+    """Ids of the batches merged so far."""
+    return sorted({row.batch_id for row in _merged_ids(spark, table_dir).collect()})
 
 
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import time
 
 from quarry.sources.tables import AIR_READINGS
-from quarry.streaming import hourly
+from quarry.streaming import forecast, hourly
 
 
 def _docs(spark, rows):
@@ -40,6 +40,13 @@ def test_merge_is_idempotent_and_additive(spark):
            for r in hourly.hourly_table(spark, table).collect()}
     assert got == {(11, "P2", 0): (2, 30.0, 15.0), (11, "P2", 1): (1, 500.0, 500.0), (12, "P1", 0): (1, 7.0, 7.0)}
     assert hourly.merged_batches(spark, table) == [0, 1]
+    # A complete batch's id is not merged again, even with other documents.
+    hourly.merge_documents(docs.where("oid = 'a'"), table, 1)
+    assert sorted(r.n_readings for r in hourly.hourly_table(spark, table).collect()) == [1, 1, 2]
+
+
+def test_no_batches_before_the_first_merge(spark):
+    assert hourly.merged_batches(spark, os.path.join(tempfile.mkdtemp(prefix="hourly-"), "new")) == []
 
 
 def test_stream_survives_restart_and_late_documents(spark):
@@ -58,3 +65,26 @@ def test_stream_survives_restart_and_late_documents(spark):
     q.awaitTermination()
     got = {(r.site, r.hour_utc.hour): r.n_readings for r in hourly.hourly_table(spark, table).collect()}
     assert got == {(11, 0): 2, (11, 1): 1, (12, 0): 1}
+
+
+def test_forecasts_survive_restart_late_documents_and_replay(spark):
+    work = tempfile.mkdtemp(prefix="forecast-")
+    landing, hours, forecasts, ckpt = (os.path.join(work, x) for x in ("landing", "hours", "forecasts", "ckpt"))
+    start = dt.datetime(2026, 1, 1)
+    rows = [(str(h), start + dt.timedelta(hours=h), 11, "P2", 20 + (h * h) % 17 + h % 5) for h in range(60)]
+    late = [("late", start + dt.timedelta(hours=7, minutes=30), 11, "P2", 90.0)]
+
+    def run(name, documents):
+        _docs(spark, [(*r[:4], float(r[4])) for r in documents]).write.parquet(os.path.join(landing, name))
+        forecast.start_forecast_stream(spark, os.path.join(landing, "*"), hours, forecasts, ckpt, order=2).awaitTermination()
+        return {r.hour_local: (r.actual, r.forecast) for r in forecast.forecasts_table(spark, forecasts).collect()}
+
+    first = run("f0", rows[:40])
+    second = run("f1", rows[40:])
+    third = run("f2", late)
+    assert len(first) == 4 and len(second) == len(third) == 6
+    assert not first.keys() & second.keys()
+    assert second.keys() == third.keys() and all(second[h][1] != third[h][1] for h in second)
+    forecast.refresh_forecasts(spark, hours, forecasts, 2, order=2)
+    again = {r.hour_local: (r.actual, r.forecast) for r in forecast.forecasts_table(spark, forecasts).collect()}
+    assert again == third
