@@ -4,6 +4,7 @@ Jobs:
   candidate-shortlist   clean the candidate export, profile nulls, write the shortlist
   candidate-ingest      load candidates with a declared schema, quarantine invalid rows
   brazil-housing        harmonise both Brazil exports and write the price summaries
+  mexico-import         load a folder of Mexico City listing files (CSV) as one table
   mexico-price-model    clean Mexico City files, fit the ridge model, write predictions
   pm25-forecast         build the PM2.5 series, sweep AR orders, walk forward
   site-walk-forward     walk-forward forecasts of every site's particle series, by site
@@ -28,6 +29,7 @@ def _jobs():
         "candidate-shortlist": candidates.run_candidate_shortlist,
         "candidate-ingest": candidates.run_candidate_ingest,
         "brazil-housing": brazil.run_brazil_housing_summary,
+        "mexico-import": mexico.run_listing_import,
         "mexico-price-model": mexico.run_mexico_price_model,
         "pm25-forecast": air_quality.run_air_quality_forecast,
         "site-walk-forward": air_quality.run_site_series_walk_forward,

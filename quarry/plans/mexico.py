@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import path_part, split_pair
 from quarry.operators.stats import exact_quantiles, histogram
-from quarry.sources import read_table
+from quarry.sources import TABLE_SCHEMAS, read_matching_files, read_table
 
+#: Words that stand for a missing value in the listing files.
+MISSING_WORDS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
 PLACE_PATTERN = "Distrito Federal"
 PROPERTY_TYPE = "apartment"
 PRICE_LIMIT = 100000.0
@@ -42,6 +44,25 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mexico_listings")
 
 
+def import_listing_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The listing files matching ``pattern`` as one table; test files are skipped.
+
+    Columns are matched by name and typed from all files; columns that no file has or
+    fills are null.
+    """
+    found = read_matching_files(spark, pattern, missing_tokens=MISSING_WORDS, multi_line=True)
+    fields = TABLE_SCHEMAS["mexico_listings"].fields
+    return found.select(*[
+        (F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def run_listing_import(spark: SparkSession, input_dir: str, output_dir: str, files: str = "*.csv") -> dict:
+    """Write the listing files of a folder as one table that the other jobs read."""
+    path = os.path.join(output_dir, "mexico_listings.parquet")
+    import_listing_files(spark, os.path.join(input_dir, files)).write.mode("overwrite").parquet(path)
+    return {"listings": spark.read.parquet(path).count()}
+
+
 def filtered_rows(raw: DataFrame) -> DataFrame:
     """Training files only; apartments in the Federal District priced under the limit."""
     return raw.where(

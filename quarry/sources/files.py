@@ -2,25 +2,30 @@
 
 Text exports mark missing values with empty fields and tokens such as ``NA``; those
 become nulls before any value is cast, so a token never turns into text.  A declared
-schema is used when given; otherwise types are inferred from the file.
+schema is used when given; otherwise types are found from all values.
 """
 
 from __future__ import annotations
 
-import glob as globlib
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text tokens read as missing values in delimited exports.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "-NaN", "-nan"]
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+#: The last part of a path, or the one before it for a part of a folder.
+FILE_NAME = r"([^/]+?)(?:/part-[^/]*)?$"
 
 
 def _nullify(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    return df.select(*[F.when(F.col(c).isin(*tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def _cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -33,55 +38,76 @@ def _cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out)
 
 
+def _typed(df: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Cast text columns whose present values are all whole numbers, or all numbers, after one look at every row.
+
+    Other columns, columns without values and ``text_columns`` stay text.
+    """
+    if not df.columns:
+        return df
+    checks = []
+    for i, c in enumerate(df.columns):
+        checks += [F.bool_and(F.col(f"`{c}`").rlike(NUMBER)).alias(f"number_{i}"),
+                   F.bool_and(F.col(f"`{c}`").try_cast("bigint").isNotNull() & F.col(f"`{c}`").rlike(WHOLE_NUMBER)
+                              | F.col(f"`{c}`").isNull()).alias(f"whole_{i}")]
+    found = df.agg(*checks).first()
+    types = ["string" if c in text_columns or not found[f"number_{i}"] else "bigint" if found[f"whole_{i}"] else "double"
+             for i, c in enumerate(df.columns)]
+    return df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(df.columns, types)])
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             missing_tokens: Sequence[str] = MISSING_TOKENS, key_column: str | None = None) -> DataFrame:
+             missing_tokens: Sequence[str] = MISSING_TOKENS, key_column: str | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header; missing-value tokens become nulls, then values are typed.
 
     Everything is read as text first, so a token such as ``NA`` in a numeric column is a
     null rather than a parse error.  With ``schema`` the columns are cast to it (absent
-    columns are null); otherwise Spark infers types from the cleaned text.  With
-    ``key_column`` that column is checked to be present, for use as the row key.
+    columns are null); otherwise columns of numbers become numeric.  With ``key_column``
+    that column is checked to be present, for use as the row key.  ``multi_line`` allows
+    line breaks inside quoted values; a file is then read by one task.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
-    clean = _nullify(raw, missing_tokens)
-    if schema is not None:
-        out = _cast_like(clean, schema)
-    else:
-        inferred = spark.read.option("header", True).option("escape", '"').option("inferSchema", True) \
-            .option("nullValue", "NA").csv(path).schema
-        out = _cast_like(clean, T.StructType([T.StructField(f.name, f.dataType if not isinstance(
-            f.dataType, T.TimestampType) else T.StringType(), True) for f in inferred.fields]))
+    clean = _nullify(_csv_reader(spark, multi_line).csv(path), missing_tokens)
+    out = _typed(clean) if schema is None else _cast_like(clean, schema)
     if key_column is not None and key_column not in out.columns:
         raise ValueError(f"key column {key_column!r} is not in the file")
     return out
 
 
 def read_matching_files(spark: SparkSession, pattern: str, exclude: str | None = "test",
-                        schema: T.StructType | None = None, file_column: str = "source_file") -> DataFrame:
-    """Read every file matching ``pattern`` (skipping paths containing ``exclude``), stacked by name.
-
-    One multi-file CSV read matches columns by position, so files are grouped by their
-    header line and each group is read on its own before the groups are stacked by
-    column name.  ``file_column`` holds each row's file name.
+                        schema: T.StructType | None = None, file_column: str = "source_file",
+                        missing_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
+    """Read every file matching ``pattern`` (skipping names containing ``exclude``), stacked by column name.
+
+    Spark lists the files and reads their headers, so they may lie on any storage that it
+    reads.  A folder of ``part-`` files, as Spark writes them, counts as one file with the
+    folder's name.  One multi-file read matches columns by position, so files with the same
+    header are read together and these groups are stacked by column name.  ``file_column``
+    holds each row's file name.  Types are found as in ``read_csv``, over all files.
     """
-    files = sorted(p for p in globlib.glob(pattern) if exclude is None or exclude not in p)
-    if not files:
+    parts_of: dict[str, list[str]] = {}
+    for path in sorted(unquote(p) for p in spark.read.text(pattern).inputFiles()):
+        name = re.search(FILE_NAME, path).group(1)
+        if exclude is None or exclude not in name:
+            parts_of.setdefault(name, []).append(path)
+    if not parts_of:
         raise FileNotFoundError(pattern)
-    by_header: dict[str, list[str]] = {}
-    for p in files:
-        with open(p, encoding="utf-8") as fh:
-            by_header.setdefault(fh.readline().strip(), []).append(p)
-    parts = []
-    for paths in by_header.values():
-        df = spark.read.option("header", True).option("escape", '"').csv(paths)
-        df = _nullify(df, MISSING_TOKENS).withColumn(
-            file_column, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        parts.append(df)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if schema is not None:
-        full = T.StructType([*schema.fields, T.StructField(file_column, T.StringType(), True)])
-        return _cast_like(stacked, full)
-    return stacked
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for paths in parts_of.values():
+        by_header.setdefault(tuple(_csv_reader(spark, multi_line).csv(paths[0]).columns), []).extend(paths)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, FILE_NAME, 1)
+    groups = [_csv_reader(spark, multi_line).csv(paths).select("*", name.alias(file_column)) for paths in by_header.values()]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    clean = _nullify(stacked, missing_tokens)
+    if schema is None:
+        return _typed(clean, [file_column])
+    return _cast_like(clean, T.StructType([*[f for f in schema.fields if f.name != file_column],
+                                           T.StructField(file_column, T.StringType(), True)]))
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -113,10 +139,3 @@ def distinct_values(df: DataFrame, field: str) -> DataFrame:
 def count_by(df: DataFrame, field: str, name: str = "n") -> DataFrame:
     """Rows per value of a plain or nested field, the null value included."""
     return df.groupBy(F.col(field).alias(field.split(".")[-1])).agg(F.count(F.lit(1)).alias(name))
-
-
-def file_name(col: str | Column = "_metadata.file_path") -> Column:
-    """The last path part of a file path column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.element_at(F.split(c, "/"), -1)
-

@@ -36,10 +36,21 @@ def test_matching_files_with_different_headers(spark):
     df = read_matching_files(spark, os.path.join(folder, "listings-*.csv"))
     rows = {int(r.listing_id): r for r in df.collect()}
     assert sorted(rows) == [1, 2, 3]
+    assert dict(df.dtypes) == {"listing_id": "bigint", "price": "double", "rooms": "bigint", "source_file": "string"}
     assert float(rows[3].price) == 7.0 and rows[2].price is None and rows[1].rooms is None
     assert rows[3].source_file == "listings-2.csv"
 
 
+def test_types_come_from_all_values(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "my file.csv")
+    _write(path, 'a,b,c,d,e\nN/A,1,x,,1\n7,2.5,"two\nlines, ""quoted""",NA,99999999999999999999\n')
+    df = read_matching_files(spark, path, multi_line=True)
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "string", "double", "string"]
+    rows = sorted(df.collect(), key=lambda r: r.b)
+    assert tuple(rows[0]) == (None, 1.0, "x", None, 1.0, "my file.csv")
+    assert tuple(rows[1]) == (7, 2.5, 'two\nlines, "quoted"', None, 1e20, "my file.csv")
+
+
 def test_documents_filter_nested_fields(spark):
     folder = tempfile.mkdtemp(prefix="docs-")
     path = os.path.join(folder, "docs.json")
