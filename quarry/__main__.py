@@ -3,6 +3,7 @@
 Jobs:
   candidate-shortlist   clean the candidate export, profile nulls, write the shortlist
   candidate-ingest      load candidates with a declared schema, quarantine invalid rows
+  job-change            score how likely each candidate is to seek a job change
   brazil-housing        harmonise both Brazil exports and write the price summaries
   mexico-import         load a folder of Mexico City listing files (CSV) as one table
   mexico-price-model    clean Mexico City files, fit the ridge model, write predictions
@@ -28,6 +29,7 @@ def _jobs():
     return {
         "candidate-shortlist": candidates.run_candidate_shortlist,
         "candidate-ingest": candidates.run_candidate_ingest,
+        "job-change": candidates.run_job_change_model,
         "brazil-housing": brazil.run_brazil_housing_summary,
         "mexico-import": mexico.run_listing_import,
         "mexico-price-model": mexico.run_mexico_price_model,

@@ -62,11 +62,13 @@ def top_k(df: DataFrame, value: str | Column, k: int, by_magnitude: bool = False
 
 
 def column_stats(df: DataFrame, column: str) -> DataFrame:
-    """Mean, mode (smallest value on a tie) and maximum of one column, in one aggregation."""
-    return df.agg(F.avg(column).alias("mean"), F.mode(column, True).alias("mode"), F.max(column).alias("max"))
+    """Mean, maximum and mode (smallest value on a tie) of one column, from counts of its values."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    mode = top_k(counts, "_n", 1, tie_breakers=[column]).select(F.col(column).alias("mode"))
+    return df.agg(F.avg(column).alias("mean"), F.max(column).alias("max")).join(mode, how="left")
 
 
 def nominal_levels(df: DataFrame, column: str) -> DataFrame:
     """The levels of a nominal category: its sorted distinct non-null values with a 0-based code."""
     levels = df.where(F.col(column).isNotNull()).select(column).distinct()
-    return levels.withColumn("code", (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
+    return row_numbers(levels, [column], "code").select(column, (F.col("code") - 1).alias("code"))

@@ -8,12 +8,16 @@ are compared through their level rank, never as text.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import half_precision, keep_digits, level_rank, map_values, ordered_label, strip_space
+from quarry.models.tabular import fit_logistic
 from quarry.operators.missing import fill_constant, fill_proportional, fill_where, null_rows
+from quarry.operators.relational import column_stats, nominal_levels
 from quarry.operators.stats import mode_of, null_profile, value_counts_of, value_shares
 from quarry.session import cut_lineage
 from quarry.sources import read_table
@@ -38,6 +42,10 @@ RELEVANT_EXPERIENCE = {"Has relevant experience": True, "No relevant experience"
 
 REQUIRED = ["gender", "enrolled_university", "education_level", "experience", "last_new_job"]
 IMPUTE_SEED = 81
+FOLDS = 5
+CHANGE_NUMBERS = ["city_development_index", "training_hours"]
+CHANGE_TEXTS = ["gender", "relevant_experience", "enrolled_university", "education_level", "major_discipline",
+                "experience", "company_type", "last_new_job"]
 MIN_EXPERIENCE = "10"
 MIN_COMPANY_SIZE = "1000-4999"
 
@@ -166,6 +174,59 @@ def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist(candidate_clean(spark, data_dir))
 
 
+def job_change_probabilities(clean: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """How likely each cleaned candidate is to seek a job change, by a model that has not seen the candidate.
+
+    A candidate's fold is the remainder of its id, so copies share one.  Each fold is scored
+    by a logistic regression fitted on the others; where those hold one answer only, that is
+    the probability, and where they are empty it is null.  A missing number counts as 0 and
+    a missing text is a level of its own.  Candidates without an id or an answer train no
+    model; without an id they get no probability either.
+    """
+    rows = cut_lineage(clean.select(
+        "student_id", F.pmod("student_id", F.lit(folds)).cast("int").alias("fold"),
+        F.col("job_change").cast("int").alias("job_change"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in CHANGE_NUMBERS],
+        *[F.col(c).cast("string").alias(c) for c in CHANGE_TEXTS]))
+    answers = rows.where("fold is not null and job_change is not null")
+    known = answers.select("fold", "job_change").distinct().collect()
+    scored = [rows.where("fold is null").withColumn("probability", F.lit(None).cast("double"))]
+    for fold in range(folds):
+        classes = {row.job_change for row in known if row.fold != fold}
+        own = rows.where(F.col("fold") == fold)
+        if len(classes) == 2:
+            model = fit_logistic(answers.where(F.col("fold") != fold), CHANGE_TEXTS, CHANGE_NUMBERS, "job_change")
+            own = model.transform(own.withColumnRenamed("job_change", "answer")).withColumnRenamed("answer", "job_change")
+            scored.append(own.withColumn("probability", vector_to_array("probability")[1]))
+        else:
+            only = float(classes.pop()) if classes else None
+            scored.append(own.withColumn("probability", F.lit(only).cast("double")))
+    columns = ["student_id", "fold", "job_change", "probability"]
+    return reduce(DataFrame.unionAll, [part.select(*columns) for part in scored])
+
+
+def candidate_job_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's probability of seeking a job change, from a model fitted on other candidates."""
+    return job_change_probabilities(candidate_clean(spark, data_dir))
+
+
+def run_job_change_model(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
+    """Write the scored candidates as a table."""
+    path = os.path.join(output_dir, "job_change_probabilities")
+    candidate_job_change_model(spark, input_dir).write.mode("overwrite").parquet(path)
+    return {"candidates": spark.read.parquet(path).count()}
+
+
+def candidate_training_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, commonest and largest number of training hours."""
+    return column_stats(candidates(spark, data_dir), "training_hours")
+
+
+def candidate_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city with its code: its place, from 0, in the alphabetical list."""
+    return nominal_levels(candidates(spark, data_dir), "city")
+
+
 def validate_candidates(raw: DataFrame) -> DataFrame:
     """Attach ``reject_reason`` (null for a valid record) to every raw record."""
     reason = (
@@ -259,3 +320,15 @@ SELECT DISTINCT * FROM candidates
 WHERE student_id IS NOT NULL AND city IS NOT NULL AND training_hours IS NOT NULL AND training_hours >= 1
   AND job_change IN (0, 1)
 """
+
+CANDIDATE_TRAINING_HOURS_SQL = """
+SELECT avg(training_hours) AS mean, max(training_hours) AS max,
+  (SELECT training_hours FROM candidates WHERE training_hours IS NOT NULL
+   GROUP BY training_hours ORDER BY count(*) DESC, training_hours LIMIT 1) AS mode
+FROM candidates
+"""
+
+CANDIDATE_CITY_CODES_SQL = """
+SELECT city, row_number() OVER (ORDER BY city) - 1 AS code
+FROM (SELECT DISTINCT city FROM candidates WHERE city IS NOT NULL)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import path_part, split_pair
+from quarry.operators.relational import top_k
 from quarry.operators.stats import exact_quantiles, histogram
 from quarry.sources import TABLE_SCHEMAS, read_matching_files, read_table
 
@@ -211,6 +212,11 @@ def mexico_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, fit_price_model(train))
 
 
+def mexico_strongest_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten price effects of largest magnitude, raising or lowering."""
+    return top_k(mexico_ridge_coefficients(spark, data_dir), "coefficient", 10, by_magnitude=True, tie_breakers=["feature"])
+
+
 def mexico_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample predictions with their absolute errors."""
     train = training_table(spark, data_dir)

@@ -49,6 +49,8 @@ CASES = [
     (C.candidate_job_change_by_level, C.CANDIDATE_JOB_CHANGE_BY_LEVEL_SQL),
     (C.candidate_ordinal_ranks, C.CANDIDATE_ORDINAL_RANKS_SQL),
     (C.candidates_ingest, C.CANDIDATES_INGEST_SQL),
+    (C.candidate_training_hours, C.CANDIDATE_TRAINING_HOURS_SQL),
+    (C.candidate_city_codes, C.CANDIDATE_CITY_CODES_SQL),
     (I.dataset_shape_report, I.DATASET_SHAPE_REPORT_SQL),
     (M.mexico_listings_wrangle, M.MEXICO_LISTINGS_WRANGLE_SQL),
     (M.mexico_area_quantiles, M.MEXICO_AREA_QUANTILES_SQL),
