@@ -39,13 +39,15 @@ def folded(data: np.ndarray) -> np.ndarray:
 class Templates:
     """Windows over words of which numbers, names and units are replaced by placeholders.
 
-    A name is a capitalised word that doesn't start a line or sentence.  Without ``names``
-    they stay words, which also finds copies in other capitals.
+    There are three kinds of names.  With ``names`` 0 none is replaced, which also finds
+    copies in other capitals; with 1, capitalised words that don't start a line or sentence
+    are; with 2, all capitalised words, as questions often start with somebody's name.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int, names: bool):
-        words = Words(folded(data), offsets, LETTERS)
-        self.values, self.size = words.hashes.copy(), size
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.words = words = Words(folded(data), offsets, LETTERS)
+        self.values = words.hashes
+        self.kinds = [self.values] * 3
         if len(words.starts):
             padded = np.concatenate([np.frombuffer(b"\n\n", np.uint8), data, np.frombuffer(b"\n", np.uint8)])
             at = words.starts + 2
@@ -53,24 +55,26 @@ class Templates:
             opens = (padded[at - 1] == 10) | np.isin(padded[at - 2], np.frombuffer(b".!?:\n", np.uint8)) | np.isin(words.starts, offsets)
             digits = np.append(np.cumsum((data >= 48) & (data <= 57)), 0)
             number = digits[words.ends - 1] - digits[words.starts - 1] == words.ends - words.starts
-            name = (letter >= 65) & (letter <= 90) & (behind >= 97) & ~opens & names
-            unit = np.isin(words.hashes, unit_hashes())
+            name = (letter >= 65) & (letter <= 90) & (behind >= 97)
+            unit = np.isin(self.values, unit_hashes())
             unit[1:] &= number[:-1]
             unit[0] = False
-            words.hashes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words.hashes)))
-        self.slots = words.hashes <= UNIT
-        self.start, self.key = words.windows(size)
-        filled = np.append(0, np.cumsum(self.slots))
-        fixed = size - (filled[self.start + size] - filled[self.start])
-        keep = fixed >= min(FIXED_WORDS, size)
-        self.start, self.key = self.start[keep], self.key[keep]
-        self.row = np.searchsorted(words.first, self.start, "right") - 1
-        self.place = self.start - words.first[self.row]
-
-    def slot_values(self, start: int) -> list[int]:
+            plain = np.where(number, NUMBER, np.where(unit, UNIT, self.values))
+            free = name & ~number & ~unit
+            self.kinds = [plain, np.where(free & ~opens, NAME, plain), np.where(free, NAME, plain)]
+
+    def windows(self, size: int, names: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and key of every window with enough words besides placeholders."""
+        self.words.hashes = self.kinds[names]
+        start, key = self.words.windows(size)
+        filled = np.append(0, np.cumsum(self.kinds[names] <= UNIT))
+        keep = size - (filled[start + size] - filled[start]) >= min(FIXED_WORDS, size)
+        return start[keep], key[keep]
+
+    def slot_values(self, start: int, size: int, names: int) -> list[int]:
         """What stands in the placeholders of the window at ``start``."""
-        stretch = slice(start, start + self.size)
-        return self.values[stretch][self.slots[stretch]].view(np.int64).tolist()
+        stretch = slice(start, start + size)
+        return self.values[stretch][self.kinds[names][stretch] <= UNIT].view(np.int64).tolist()
 
 
 def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
@@ -81,15 +85,17 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
         for batch in batches:
             ids = batch["id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
-                for names in (True, False):
-                    found = Templates(data, offsets, size, names)
-                    some = np.arange(len(found.key))
+                found = Templates(data, offsets)
+                for names in range(3):
+                    start, key = found.windows(size, names)
                     if filter_bits is not None:
-                        spot = found.key >> np.uint64(64 - FILTER_BITS)
+                        spot = key >> np.uint64(64 - FILTER_BITS)
                         some = np.flatnonzero(filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
-                    slots = [found.slot_values(start) for start in found.start[some].tolist()]
+                        start, key = start[some], key[some]
+                    row = np.searchsorted(found.words.first, start, "right") - 1
+                    slots = [found.slot_values(at, size, names) for at in start.tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[first + found.row[some]]), pa.array(found.place[some]), pa.array(found.key[some].view(np.int64)),
+                        [pa.array(ids[first + row]), pa.array(start - found.words.first[row]), pa.array(key.view(np.int64)),
                          pa.array(slots, pa.list_(pa.int64()))], ["id", "place", "key", "slots"])
 
     return texts.where("id is not null").mapInArrow(run, "id long, place long, key long, slots array<long>")

@@ -140,6 +140,14 @@ def test_contaminated_documents(spark):
     assert contaminated(documents(spark, []), benchmark).count() == 0
 
 
+def test_contaminated_with_names_that_open_sentences(spark):
+    question = "Tom has 5 apples. Tom buys 7 more apples. Tom gives 3 apples to Anna. How many apples does Tom have left?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [question.replace("Tom", "Mia"), "Mia has a garden. Mia buys 7 trees. How many trees does Mia have?"]
+    got = {r.doc_id: r.matched for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert got == {0: 1.0}
+
+
 def test_license_notices(spark):
     texts = ["Released under the MIT License. UNDER THE MIT LICENSE", "Licensed under CC BY-NC 4.0.", None, "",
              "licensed under the terms of the GNU General Public License, version 3", "the GNU license"]
