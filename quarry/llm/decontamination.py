@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ dollars cents euros pounds percent degrees""".split()
 #: Byte to word class: letters, digits and non-ASCII characters make words.
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
-#: Words that a window must have besides placeholders.
+#: With fewer words besides placeholders, a window only matches its exact copy.
 FIXED_WORDS = 4
 #: The filter of benchmark windows has 2 ** FILTER_BITS bits, however many windows there are.
 FILTER_BITS = 24
@@ -58,27 +59,42 @@ class Templates:
             name = (letter >= 65) & (letter <= 90) & (behind >= 97)
             unit = np.isin(self.values, unit_hashes())
             unit[1:] &= number[:-1]
-            unit[0] = False
+            unit[words.first[words.first < len(unit)]] = False
             plain = np.where(number, NUMBER, np.where(unit, UNIT, self.values))
             free = name & ~number & ~unit
             self.kinds = [plain, np.where(free & ~opens, NAME, plain), np.where(free, NAME, plain)]
 
-    def windows(self, size: int, names: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and key of every window with enough words besides placeholders."""
+    def windows(self, size: int, names: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word and key of the windows, and whether each has placeholders or is kept as it is.
+
+        Windows with too few words besides placeholders are kept as they are; without
+        ``names``, as the other kinds would only repeat them.
+        """
         self.words.hashes = self.kinds[names]
         start, key = self.words.windows(size)
         filled = np.append(0, np.cumsum(self.kinds[names] <= UNIT))
-        keep = size - (filled[start + size] - filled[start]) >= min(FIXED_WORDS, size)
-        return start[keep], key[keep]
-
-    def slot_values(self, start: int, size: int, names: int) -> list[int]:
+        exact = size - (filled[start + size] - filled[start]) < min(FIXED_WORDS, size)
+        if names:
+            return start[~exact], key[~exact], exact[~exact]
+        if exact.any():
+            self.words.hashes = self.values
+            key = np.where(exact, self.words.windows(size)[1], key)
+        return start, key, exact
+
+    def slot_values(self, start: int, size: int, names: int, exact: bool) -> list[int]:
         """What stands in the placeholders of the window at ``start``."""
+        if exact:
+            return []
         stretch = slice(start, start + size)
         return self.values[stretch][self.kinds[names][stretch] <= UNIT].view(np.int64).tolist()
 
 
-def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, place, key, slots) of the template windows of each text; with ``wanted``, of those that pass the filter."""
+def template_windows(texts: DataFrame, sizes: Sequence[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """(id, place, size, exact, key, slots) of the windows of each text.
+
+    Without ``wanted``, of the largest size that fits in the text; with it, of all sizes,
+    but only those that pass the filter.
+    """
     filter_bits = texts.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,19 +102,22 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
             ids = batch["id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
                 found = Templates(data, offsets)
-                for names in range(3):
-                    start, key = found.windows(size, names)
+                for size, names in product(sizes, range(3)):
+                    start, key, exact = found.windows(size, names)
+                    row = np.searchsorted(found.words.first, start, "right") - 1
                     if filter_bits is not None:
                         spot = key >> np.uint64(64 - FILTER_BITS)
-                        some = np.flatnonzero(filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
-                        start, key = start[some], key[some]
-                    row = np.searchsorted(found.words.first, start, "right") - 1
-                    slots = [found.slot_values(at, size, names) for at in start.tolist()]
+                        some = filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1
+                    else:
+                        some = np.minimum(found.words.counts[row], max(sizes)) == size
+                    start, key, exact, row = (values[some.astype(bool)] for values in (start, key, exact, row))
+                    slots = [found.slot_values(at, size, names, same) for at, same in zip(start.tolist(), exact.tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[first + row]), pa.array(start - found.words.first[row]), pa.array(key.view(np.int64)),
-                         pa.array(slots, pa.list_(pa.int64()))], ["id", "place", "key", "slots"])
+                        [pa.array(ids[first + row]), pa.array(start - found.words.first[row]), pa.array(np.full(len(start), size, np.int32)),
+                         pa.array(exact), pa.array(key.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
+                        ["id", "place", "size", "exact", "key", "slots"])
 
-    return texts.where("id is not null").mapInArrow(run, "id long, place long, key long, slots array<long>")
+    return texts.where("id is not null").mapInArrow(run, "id long, place long, size int, exact boolean, key long, slots array<long>")
 
 
 def window_filter(windows: DataFrame) -> np.ndarray:
@@ -119,19 +138,25 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 8, shar
     consistently: where the item repeats a value the document does too, and nowhere else.
     ``matched`` is the share of the item's windows found.  Clean documents give no row.
 
+    An item with fewer than ``size`` words is one window, so one of a single word is found
+    wherever that word stands.  Windows made up mostly of placeholders only match exact
+    copies; they don't count against a document that has the item's others.
+
     A filter of constant size drops most document windows where they are made; the rest is
     joined by hash with the benchmark's, of which there may be any number.  Null ids and
-    texts, and items with fewer than ``size`` words, match nothing.  Repeated rows count once.
+    texts match nothing.  Repeated rows count once.
     """
-    items = template_windows(benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")), size)
+    items = template_windows(
+        benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")), range(1, size + 1))
     items = items.distinct().withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    places = items.select("item_id", "item_place", "exact").distinct()
+    sizes = places.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if(~F.col("exact")).alias("open_windows"))
+    used = [row["size"] for row in items.select("size").distinct().collect()]
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = template_windows(texts, size, window_filter(items)).withColumnRenamed("id", "doc_id")
+    found = template_windows(texts, used, window_filter(items)).select(F.col("id").alias("doc_id"), "key", "slots")
     pattern = lambda slots: F.transform(slots, lambda value: F.array_position(slots, value))
     matches = found.join(items, "key").where(pattern(F.col("slots")) == pattern(F.col("item_slots")))
-    return (
-        matches.groupBy("doc_id", "item_id").agg(F.countDistinct("item_place").alias("hits"))
-        .join(sizes, "item_id").select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("matched"))
-        .where(F.col("matched") >= share)
-    )
+    hits = matches.select("doc_id", "item_id", "item_place", "exact").distinct().groupBy("doc_id", "item_id").agg(
+        F.count("*").alias("hits"), F.count_if(~F.col("exact")).alias("open_hits"))
+    matched = F.greatest(F.col("hits") / F.col("windows"), F.try_divide("open_hits", "open_windows"))
+    return hits.join(sizes, "item_id").select("doc_id", "item_id", matched.alias("matched")).where(F.col("matched") >= share)

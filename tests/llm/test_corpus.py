@@ -148,6 +148,16 @@ def test_contaminated_with_names_that_open_sentences(spark):
     assert got == {0: 1.0}
 
 
+def test_contaminated_with_short_and_number_heavy_items(spark):
+    capital, sums = "What is the capital of France?", "Compute 12 + 45 - 7 * 3 + 18 / 6 - 4 + 9"
+    mixed = "Add 3 4 5 6 7 8 9 10 11 and say what the large sum is now"
+    benchmark = spark.createDataFrame([(1, capital), (2, sums), (3, mixed), (4, "..."), (5, "Zanzibar"), (6, "Ends with 7"), (7, "Days in a leap year")], "item_id long, text string")
+    texts = [f"Quiz. {capital} Paris.", f"{prose(1, 20)} {sums}", sums.replace("45", "46").replace("18", "19"), mixed.replace("3", "2"),
+             "what is the", prose(2, 50), "in zanzibar", None, "Days in a leap year"]
+    got = {(r.doc_id, r.item_id): r.matched for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 1): 1.0, (1, 2): 1.0, (3, 3): 1.0, (6, 5): 1.0, (8, 7): 1.0}
+
+
 def test_license_notices(spark):
     texts = ["Released under the MIT License. UNDER THE MIT LICENSE", "Licensed under CC BY-NC 4.0.", None, "",
              "licensed under the terms of the GNU General Public License, version 3", "the GNU license"]
