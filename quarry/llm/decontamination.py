@@ -21,6 +21,8 @@ LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 #: With fewer words besides placeholders, a window only matches its exact copy.
 FIXED_WORDS = 4
+#: Windows with placeholders, windows that only match exact copies, and long runs of words as they are.
+OPEN, EXACT, RUN = 0, 1, 2
 #: The filter of benchmark windows has 2 ** FILTER_BITS bits, however many windows there are.
 FILTER_BITS = 24
 
@@ -65,35 +67,40 @@ class Templates:
             self.kinds = [plain, np.where(free & ~opens, NAME, plain), np.where(free, NAME, plain)]
 
     def windows(self, size: int, names: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word and key of the windows, and whether each has placeholders or is kept as it is.
+        """First word, key and kind (OPEN or EXACT) of the windows.
 
-        Windows with too few words besides placeholders are kept as they are; without
-        ``names``, as the other kinds would only repeat them.
+        Those with too few words besides placeholders are EXACT.  Only ``names`` 0 gives
+        them, as the others would repeat them.
         """
         self.words.hashes = self.kinds[names]
         start, key = self.words.windows(size)
         filled = np.append(0, np.cumsum(self.kinds[names] <= UNIT))
         exact = size - (filled[start + size] - filled[start]) < min(FIXED_WORDS, size)
         if names:
-            return start[~exact], key[~exact], exact[~exact]
-        if exact.any():
-            self.words.hashes = self.values
-            key = np.where(exact, self.words.windows(size)[1], key)
-        return start, key, exact
+            start, key, exact = start[~exact], key[~exact], exact[~exact]
+        elif exact.any():
+            key = np.where(exact, self.runs(size)[1], key)
+        return start, key, np.where(exact, EXACT, OPEN)
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, key and kind (RUN) of the windows without placeholders."""
+        self.words.hashes = self.values
+        start, key = self.words.windows(size)
+        return start, key, np.full(len(start), RUN)
 
-    def slot_values(self, start: int, size: int, names: int, exact: bool) -> list[int]:
+    def slot_values(self, start: int, size: int, names: int, kind: int) -> list[int]:
         """What stands in the placeholders of the window at ``start``."""
-        if exact:
+        if kind != OPEN:
             return []
         stretch = slice(start, start + size)
         return self.values[stretch][self.kinds[names][stretch] <= UNIT].view(np.int64).tolist()
 
 
-def template_windows(texts: DataFrame, sizes: Sequence[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, place, size, exact, key, slots) of the windows of each text.
+def template_windows(texts: DataFrame, sizes: Sequence[int], run_size: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(id, place, size, kind, key, slots) of the windows and of the runs of ``run_size`` words of each text.
 
-    Without ``wanted``, of the largest size that fits in the text; with it, of all sizes,
-    but only those that pass the filter.
+    Without ``wanted``, windows are of the largest size that fits in the text; with it, of
+    all sizes, but only what passes the filter is returned.
     """
     filter_bits = texts.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
 
@@ -102,22 +109,22 @@ def template_windows(texts: DataFrame, sizes: Sequence[int], wanted: np.ndarray
             ids = batch["id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
                 found = Templates(data, offsets)
-                for size, names in product(sizes, range(3)):
-                    start, key, exact = found.windows(size, names)
+                for size, names in [*product(sizes, range(3)), (run_size, None)]:
+                    start, key, kind = found.runs(size) if names is None else found.windows(size, names)
                     row = np.searchsorted(found.words.first, start, "right") - 1
                     if filter_bits is not None:
                         spot = key >> np.uint64(64 - FILTER_BITS)
                         some = filter_bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1
                     else:
-                        some = np.minimum(found.words.counts[row], max(sizes)) == size
-                    start, key, exact, row = (values[some.astype(bool)] for values in (start, key, exact, row))
-                    slots = [found.slot_values(at, size, names, same) for at, same in zip(start.tolist(), exact.tolist())]
+                        some = (kind == RUN) | (np.minimum(found.words.counts[row], max(sizes)) == size)
+                    start, key, kind, row = (values[some.astype(bool)] for values in (start, key, kind, row))
+                    slots = [found.slot_values(at, size, names, what) for at, what in zip(start.tolist(), kind.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[first + row]), pa.array(start - found.words.first[row]), pa.array(np.full(len(start), size, np.int32)),
-                         pa.array(exact), pa.array(key.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                        ["id", "place", "size", "exact", "key", "slots"])
+                         pa.array(kind, pa.int32()), pa.array(key.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
+                        ["id", "place", "size", "kind", "key", "slots"])
 
-    return texts.where("id is not null").mapInArrow(run, "id long, place long, size int, exact boolean, key long, slots array<long>")
+    return texts.where("id is not null").mapInArrow(run, "id long, place long, size int, kind int, key long, slots array<long>")
 
 
 def window_filter(windows: DataFrame) -> np.ndarray:
@@ -131,8 +138,11 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return words.view(np.uint8)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, matched): documents that hold at least ``share`` of the windows of a benchmark item.
+def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.5, run_size: int = 13) -> DataFrame:
+    """(doc_id, item_id, matched): documents that hold a benchmark item or a long excerpt of it.
+
+    They have at least ``share`` of the item's windows of ``size`` words or, however long
+    the item is, ``run_size`` of its words in a row with the same numbers, names and units.
 
     Case and punctuation don't count.  In a matching window the placeholders must be filled
     consistently: where the item repeats a value the document does too, and nowhere else.
@@ -147,16 +157,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 8, shar
     texts match nothing.  Repeated rows count once.
     """
     items = template_windows(
-        benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")), range(1, size + 1))
+        benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")), range(1, size + 1), run_size)
     items = items.distinct().withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"})
-    places = items.select("item_id", "item_place", "exact").distinct()
-    sizes = places.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if(~F.col("exact")).alias("open_windows"))
-    used = [row["size"] for row in items.select("size").distinct().collect()]
+    counted = lambda prefix: (F.count_if(F.col("kind") != RUN).alias(f"{prefix}windows"), F.count_if(F.col("kind") == OPEN).alias(f"{prefix}open"))
+    sizes = items.select("item_id", "item_place", "kind").distinct().groupBy("item_id").agg(*counted("all_"))
+    used = [row["size"] for row in items.where(F.col("kind") != RUN).select("size").distinct().collect()]
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = template_windows(texts, used, window_filter(items)).select(F.col("id").alias("doc_id"), "key", "slots")
+    found = template_windows(texts, used, run_size, window_filter(items)).select(F.col("id").alias("doc_id"), "key", "slots")
     pattern = lambda slots: F.transform(slots, lambda value: F.array_position(slots, value))
     matches = found.join(items, "key").where(pattern(F.col("slots")) == pattern(F.col("item_slots")))
-    hits = matches.select("doc_id", "item_id", "item_place", "exact").distinct().groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("hits"), F.count_if(~F.col("exact")).alias("open_hits"))
-    matched = F.greatest(F.col("hits") / F.col("windows"), F.try_divide("open_hits", "open_windows"))
-    return hits.join(sizes, "item_id").select("doc_id", "item_id", matched.alias("matched")).where(F.col("matched") >= share)
+    hits = matches.select("doc_id", "item_id", "item_place", "kind").distinct().groupBy("doc_id", "item_id").agg(
+        *counted("found_"), F.count_if(F.col("kind") == RUN).alias("runs"))
+    matched = F.greatest(F.col("found_windows") / F.col("all_windows"), F.try_divide("found_open", "all_open"))
+    return hits.join(sizes, "item_id").withColumn("matched", matched).where((F.col("matched") >= share) | (F.col("runs") > 0)).select(
+        "doc_id", "item_id", "matched")

@@ -158,6 +158,14 @@ def test_contaminated_with_short_and_number_heavy_items(spark):
     assert got == {(0, 1): 1.0, (1, 2): 1.0, (3, 3): 1.0, (6, 5): 1.0, (8, 7): 1.0}
 
 
+def test_contaminated_by_excerpts_of_long_items(spark):
+    words = [f"{word}{i}" for i, word in enumerate(prose(7, 59).split())]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [f"{prose(1, 30)} {' '.join(words[first:last])} {prose(2, 30)}" for first, last in ((10, 42), (0, 13), (46, 59), (20, 32))]
+    got = {r.doc_id: r.matched for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert got == {0: 25 / 52, 1: 6 / 52, 2: 6 / 52}
+
+
 def test_license_notices(spark):
     texts = ["Released under the MIT License. UNDER THE MIT LICENSE", "Licensed under CC BY-NC 4.0.", None, "",
              "licensed under the terms of the GNU General Public License, version 3", "the GNU license"]
