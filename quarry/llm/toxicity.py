@@ -15,15 +15,23 @@ from quarry.llm.labelled import labelled_sample
 
 ORDINARY_BYTES, TOXIC_BYTES = 60_000, 8_000
 MARKS = b".,!?;:\"'()"
-LONGEST_WORD = 64
+#: Longer words, as in scripts without spaces, are cut into windows of LONGEST_WORD bytes that
+#: share OVERLAP bytes with the next, and count as one word for every USUAL_WORD bytes.
+LONGEST_WORD, OVERLAP, USUAL_WORD = 64, 16, 7
 #: Text behind every window.  Both dictionaries end with it, so only the window's own word
 #: makes a difference, and the compressor looks for matches up to the word's end.
 TAIL = b"<<<<0123456789abcdefghijklmnopqrstuvwxyz>>>>"
 KNOWN_WORDS = 1_000_000
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return [word.strip(MARKS)[:LONGEST_WORD] for word in (text or "").encode("utf-8", "surrogatepass").lower().split()]
+def words_of(text: str | None) -> tuple[list[bytes], int]:
+    """The words of a text, long ones in overlapping windows, and how many words of usual length they make."""
+    words = [word.strip(MARKS) for word in (text or "").encode("utf-8", "surrogatepass").lower().split()]
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words, len(words)
+    size = sum(len(word) // USUAL_WORD if len(word) > LONGEST_WORD else 1 for word in words)
+    step = LONGEST_WORD - OVERLAP
+    return [word[at : at + LONGEST_WORD] for word in words for at in range(0, max(1, len(word) - OVERLAP), step)], size
 
 
 def dictionary(words: list[bytes], size: int) -> bytes:
@@ -57,9 +65,9 @@ class CompressionDistance:
         """The four largest savings of a text, their mean, and the shares of words with clear savings."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        words = words_of(text)
+        words, size = words_of(text)
         saved = np.fromiter(map(self.saved, words), float, len(words))
-        size = max(1, len(saved))
+        size = max(1, size)
         top = np.zeros(4)
         best = np.sort(saved)[::-1][:4]
         top[: len(best)] = best
@@ -70,7 +78,7 @@ def train_dictionaries(texts: list[str], labels: np.ndarray) -> CompressionDista
     """Dictionaries from labelled texts: the commonest words, and those found far more often in toxic texts."""
     counts = Counter(), Counter()
     for text, label in zip(texts, labels):
-        counts[int(label)].update(set(words_of(text)))
+        counts[int(label)].update(set(words_of(text)[0]))
     size = [max(1, int((labels == value).sum())) for value in (0, 1)]
     toxic, ordinary = (lambda w: counts[1][w] / size[1]), (lambda w: (counts[0][w] + 0.5) / size[0])
     typical = [w for w, n in counts[1].items() if n >= 4 and len(w) > 2 and toxic(w) > 8 * ordinary(w)]

@@ -129,6 +129,23 @@ def test_classifiers_on_held_out_rows(spark):
     assert quality_scores(table, labels.limit(0)).where("score <> 1").count() == 0
 
 
+def test_toxicity_in_text_without_spaces(spark):
+    # Made-up insults.
+    insults = ["gromblat", "snirvelk", "quashpod"]
+
+    def text(i: int, bad: bool) -> str:
+        words = prose(i, random.Random(i + 7).randrange(40, 160)).split()
+        if bad:
+            words[len(words) // 2 : len(words) // 2], words[len(words) * 3 // 4 : len(words) * 3 // 4] = [insults[i % 3]], [insults[(i + 1) % 3]]
+        return " ".join(words)
+
+    texts = [text(i, i % 4 == 0) for i in range(400)]
+    texts += [text(i, i % 2 == 0).replace(" ", "_" if i % 4 < 2 else "\u00a0") for i in range(400, 480)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(documents(spark, texts), labels).collect()}
+    assert np.mean([(scores[i] >= 0.7) == (i % 2 == 0) for i in range(400, 480)]) > 0.9
+
+
 def test_contaminated_documents(spark):
     question = "a train leaves the old station with 40 wagons and 40 drivers while Anna waits 12 km away from the bridge"
     other = question.replace("40", "75").replace("Anna", "Boris").replace("12 km", "9 miles")
