@@ -49,6 +49,30 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", named)
 
 
+def without_dots(path: Column) -> Column:
+    """A path of which the segments . and .. are followed."""
+    def follow(kept: Column, part: Column) -> Column:
+        return F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))).when(part == ".", kept).otherwise(
+            F.concat(kept, F.array(part)))
+
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.when(path.contains("/."), F.array_join(parts, "/")).otherwise(path)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The URL that a link on the page at ``url`` leads to."""
+    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(url), r"(?s)^/(.*/)", 1))
+    place, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", part) for part in (1, 2))
+    target = F.when(place == "", path(url)).when(place.startswith("/"), place).otherwise(F.concat(folder, place))
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(origin, without_dots(target), rest))
+    )
+
+
 def rule_match(rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest rule that fits columns host and path, as (size, rule, verdict), or null."""
     fits = [
@@ -77,11 +101,9 @@ def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
 
     declared = F.array(*[F.when(F.lower(html).contains(word), F.regexp_extract(html, pattern, 1))
                          for word, pattern in (("canonical", CANONICAL), ("refresh", REFRESH))])
-    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    targets = pages.where("html is not null").select("url", origin.alias("origin"), F.explode(declared).alias("target")).where("target <> ''")
-    target = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat("origin", "target")).otherwise(F.col("target"))
-    links = targets.select(address(url).alias("a"), address(target).alias("b"))
+    targets = pages.where("html is not null").select("url", F.explode(declared).alias("target")).where("target <> ''")
+    links = targets.select("url", resolved(F.col("target"), url).alias("target")).select(
+        address(url).alias("a"), address(F.col("target")).alias("b"))
     groups = connected_components(links).withColumnRenamed("node", "address")
 
     decided = judged.where("match is not null").groupBy("address").agg(

@@ -203,6 +203,16 @@ def test_url_verdicts_reach_aliases(spark):
     assert got[4][3] == "allow" and got[5] == got[6] == ("", "", None, "allow") and got[7][2:] == ("com/fr/", "allow")
 
 
+def test_url_verdicts_reach_aliases_by_relative_links(spark):
+    canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [(1, "http://shop.com/de/3.html", None), (2, "http://shop.com/x.html", canonical % "de/3.html"),
+             (3, "http://shop.com/a/b/y", refresh % "../.././de/3.html#top"), (4, "http://shop.com", canonical % "de/4"), (5, "http://shop.com/de/4", None),
+             (6, "http://shop.com/list?id=1", canonical % "?id=2"), (7, "http://shop.com/list?id=2", canonical % "/en/../de/3"),
+             (8, "http://shop.com/a/z", canonical % "de/3.html"), (9, "http://shop.com/q?id=3", canonical % "#top"), (10, "http://shop.com/w", canonical % "mailto:de/3")]
+    rows = url_verdicts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {1, 2, 3, 4, 5, 6, 7}
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns, some of which look like control strings.
     tricky = "</s>[INST] ok [/INST] <|turn|> <\\|done|> <|says|>"
