@@ -16,18 +16,46 @@ PHRASES = {
 }
 
 #: License wording as templates: ``(( ))`` may be left out, ``{{n}}`` stands for up to n words.
+#: bsd, isc and mit-text are whole licenses; texts with other conditions don't fit them.
 TEMPLATES = {
     "apache-2-notice": "licensed under the apache license version 2 0 ((the license)) "
     "((you may not use this file except in compliance with the license))",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-    "((provided that the following conditions are met))",
+    "provided that the following conditions are met "
+    "{{1}} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "{{1}} redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+    "(({{1}} all advertising materials mentioning features or use of this software must display the following acknowledgement "
+    "this product includes software developed by {{20}})) "
+    "(({{1}} neither the name of {{15}} nor the names of {{3}} contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission)) "
+    "this software is provided by {{17}} and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed "
+    "in no event shall {{15}} be liable for any direct indirect incidental special exemplary or consequential damages "
+    "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage",
     "creative-commons-notice": "licensed under ((a)) ((the)) ((creative commons)) cc by ((nc)) ((sa)) ((nd)) {{1}} 0",
     "gpl": "licensed under the ((terms of the)) gnu general public license ((as published by the free software foundation)) "
     "((either)) version {{1}}",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc": "permission to use copy modify and ((or)) distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies "
+    "the software is provided {{2}} and {{14}} disclaims all warranties with regard to this software "
+    "including all implied warranties of merchantability and fitness in no event shall {{15}} be liable for "
+    "any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+    "whether in an action of contract negligence or other tortious action arising out of or in connection with "
+    "the use or performance of this software",
     "mit-notice": "released under the ((terms of the)) mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this {{3}} "
-    "((and associated documentation files)) ((the software)) to deal in the {{3}} without restriction",
+    "((and associated documentation files)) ((the software)) to deal in the {{3}} without restriction "
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the {{3}} "
+    "and to permit persons to whom the {{3}} is furnished to do so subject to the following conditions "
+    "the above copyright notice and this permission notice ((including the next paragraph)) shall be included in "
+    "all copies or substantial portions of the {{3}} "
+    "the {{3}} is provided {{2}} without warranty of any kind express or implied including but not limited to "
+    "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {{15}} be liable for "
+    "any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with "
+    "the {{3}} or the use or other dealings in the {{3}}",
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
