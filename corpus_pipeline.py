@@ -4,6 +4,8 @@
 (spark, documents, data_dir); its result is written as Parquet and read again for the next.
 All stages but the last return the columns of documents.
 
+Ids must be unique: stages keep or drop all rows of an id together, and of rows with one id
+but different texts only one stays, no matter which.  Exact repeats of a row are harmless.
 Documents without an id can't be told apart: no stage drops or changes them.  Documents with
 null, empty or blank texts are near duplicates of each other, so the first of them stays.
 Empty tables give empty results.
