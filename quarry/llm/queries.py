@@ -17,7 +17,9 @@ from quarry.llm.labelled import fold
 from quarry.llm.licenses import license_notices
 from quarry.llm.passages import without_repeats
 from quarry.llm.quality import quality_scores
+from quarry.llm.shards import interleaved_shards
 from quarry.llm.simhash import simhash_groups
+from quarry.llm.tables import written
 from quarry.llm.toxicity import toxicity_scores
 from quarry.llm.urls import url_verdicts
 from quarry.llm.vectors import nearest_vectors, quantized
@@ -85,3 +87,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the URL rules and the verdicts of its other addresses."""
     return url_verdicts(table(spark, data_dir, "pages"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, checksum and place of every document in 16 shards of equal mixture; ``law`` says that row counts are even."""
+    text = F.col("text").cast("binary")
+    documents = written(table(spark, data_dir, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32")), "documents")
+    return interleaved_shards(documents, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
