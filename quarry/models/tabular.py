@@ -67,21 +67,28 @@ def fit_ridge(train: DataFrame, text_cols: Sequence[str], numeric_cols: Sequence
               alpha: float = 1.0) -> PipelineModel:
     """Ridge regression minimising sum((y - c - x b)^2) + alpha ||b||^2, intercept free.
 
-    Numeric nulls take the training mean; text columns are one-hot encoded.  MLlib's
+    Numeric nulls take the training mean; text columns are one-hot encoded.  A column
+    without any training value counts as 0.  MLlib's
     normal-equation solver minimises SSE / (2n) + regParam ||b||^2 / 2 on a label scaled
     by its population standard deviation, so regParam = alpha * sd(y) / n gives the same
     coefficients.
     """
-    stats = train.agg(F.count(F.col(label)).alias("n"), F.stddev_pop(F.col(label)).alias("sd")).first()
+    known = [F.count(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))).alias(c) for c in numeric_cols]
+    known += [F.count(c).alias(c) for c in text_cols]
+    stats = train.agg(F.count(F.col(label)).alias("n"), F.stddev_pop(F.col(label)).alias("sd"), *known).first()
     n, sd = int(stats["n"]), float(stats["sd"] or 0.0)
     reg = alpha * sd / n if n > 0 and sd > 0 else 0.0
     imputed = [f"{c}__imp" for c in numeric_cols]
-    imputer = Imputer(inputCols=list(numeric_cols), outputCols=imputed, strategy="mean")
-    stages, ohe_cols = one_hot_stages(text_cols, null_level=False)
+    filled = [c for c in numeric_cols if stats[c]]
+    zeros = ", ".join(["*", *[f"double(0) AS `{c}__imp`" for c in numeric_cols if not stats[c]]])
+    fills: list = [SQLTransformer(statement=f"SELECT {zeros} FROM __THIS__")]
+    if filled:
+        fills.append(Imputer(inputCols=filled, outputCols=[f"{c}__imp" for c in filled], strategy="mean"))
+    stages, ohe_cols = one_hot_stages([c for c in text_cols if stats[c]], null_level=False)
     assembler = VectorAssembler(inputCols=imputed + ohe_cols, outputCol="features")
     lin = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                            standardization=False, fitIntercept=True, solver="normal")
-    return Pipeline(stages=[imputer] + stages + [assembler, lin]).fit(train)
+    return Pipeline(stages=fills + stages + [assembler, lin]).fit(train)
 
 
 def fit_tree(train: DataFrame, feature_cols: Sequence[str], label: str, max_depth: int, seed: int = 42,
@@ -114,8 +121,9 @@ def ohe_feature_names(model: PipelineModel, numeric_cols: Sequence[str], text_co
     names = list(numeric_cols)
     indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
     if indexers:
-        for c, labels in zip(text_cols, indexers[0].labelsArray):
-            names += [f"{c}_{lv}" for lv in labels]
+        levels = dict(zip(indexers[0].getInputCols(), indexers[0].labelsArray))
+        for c in text_cols:
+            names += [f"{c}_{level}" for level in levels.get(f"{c}__lvl", [])]
     return names
 
 

@@ -203,7 +203,7 @@ def job_change_probabilities(clean: DataFrame, folds: int = FOLDS) -> DataFrame:
         else:
             only = float(classes.pop()) if classes else None
             scored.append(own.withColumn("probability", F.lit(only).cast("double")))
-    columns = ["student_id", "fold", "job_change", "probability"]
+    columns = [F.col("student_id").cast("long").alias("student_id"), "fold", "job_change", "probability"]
     return reduce(DataFrame.unionAll, [part.select(*columns) for part in scored])
 
 

@@ -9,12 +9,14 @@ computed by grouping on the file name, so the job does not loop over files.
 from __future__ import annotations
 
 import os
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import path_part, split_pair
+from quarry.models.moments import as_matrix, models_without_own_group, sums_of_products
 from quarry.operators.relational import top_k
 from quarry.operators.stats import exact_quantiles, histogram
 from quarry.sources import TABLE_SCHEMAS, read_matching_files, read_table
@@ -248,21 +250,34 @@ def mexico_price_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def mexico_price_file_holdout(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
     """Error of the price model and of the mean price on each source file, learnt from all other files.
 
-    One fit per source file, of which an export has a handful.  Both errors are null if
-    there is no other file.
+    Both errors are null if there is no other file.
     """
-    cleaned = training_table(spark, data_dir)
-    sizes = {r["source_file"]: r["count"] for r in cleaned.groupBy("source_file").count().collect()}
-    rows = []
-    for name, n_test in sorted(sizes.items()):
-        train, test = cleaned.where(F.col("source_file") != name), cleaned.where(F.col("source_file") == name)
-        errors = (None, None)
-        if n_train := sum(sizes.values()) - n_test:
-            mean = train.agg(F.avg(TARGET)).first()[0]
-            errors = fit_price_model(train, alpha).transform(test).agg(
-                F.avg(F.abs(F.col(TARGET) - F.col("prediction"))), F.avg(F.abs(F.col(TARGET) - F.lit(mean)))).first()
-        rows.append((name, n_train, n_test, *errors))
-    return spark.createDataFrame(rows, "source_file string, n_train bigint, n_test bigint, model_mae double, baseline_mae double")
+    return file_holdout(training_table(spark, data_dir), alpha)
+
+
+def file_holdout(cleaned: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Errors on each file of models of all other files, from two passes over the rows.
+
+    The first pass adds up one small matrix per file and borough, from which all models
+    are fitted; the second prices every row with the model of its file.
+    """
+    spark = cleaned.sparkSession
+    sums = {(r["source_file"], r["borough"]): as_matrix(r["products"]) for r in sums_of_products(
+        cleaned, ["source_file", *TEXT_FEATURES], NUMERIC_FEATURES, TARGET).collect()}
+    fitted = [(name, model and asdict(model)) for name, model in models_without_own_group(sums, alpha).items()]
+    models = spark.createDataFrame(fitted, "source_file string, model struct<means: array<double>, weights: array<double>, "
+                                   "levels: map<string, double>, intercept: double, mean_label: double>")
+    # One row per file, as collected above.
+    priced = cleaned.join(F.broadcast(models), "source_file")
+    price = F.col("model.intercept") + F.coalesce(F.try_element_at("model.levels", F.col("borough")), F.lit(0.0))
+    for i, name in enumerate(NUMERIC_FEATURES):
+        value = F.coalesce(F.nanvl(name, F.lit(None).cast("double")), F.col("model.means")[i])
+        price += value * F.col("model.weights")[i]
+    errors = priced.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col(TARGET) - price)).alias("model_mae"),
+        F.avg(F.abs(F.col(TARGET) - F.col("model.mean_label"))).alias("baseline_mae"))
+    everything = F.sum("n_test").over(Window.partitionBy())
+    return errors.select("source_file", (everything - F.col("n_test")).alias("n_train"), "n_test", "model_mae", "baseline_mae")
 
 
 def mexico_unseen_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:

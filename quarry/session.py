@@ -12,6 +12,7 @@ import os
 import sys
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "qua
     return spark
 
 
+@cache
+def _temporary_dir() -> str:
+    return tempfile.mkdtemp(prefix="quarry-work-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and the master is local, a new
-    temporary folder is created and recorded in the session, so later calls agree.
+    Reads ``spark.checkpoint.dir``.  When it is unset and the master is local, the process
+    gets one temporary folder.
     On a cluster an unset value is an error: a machine-local folder would not survive
     the loss of the machine.
     """
@@ -51,8 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-        value = tempfile.mkdtemp(prefix="quarry-work-")
-        spark.conf.set(CHECKPOINT_CONF, value)
+        value = _temporary_dir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd-checkpoints"))
     return value

@@ -21,6 +21,7 @@ from quarry.operators.timeseries import hour_floor, index_series, local_time, re
 from quarry.sources.tables import AIR_READINGS
 
 SERIES_KEYS = ["site", "measurement"]
+HOURS_SCHEMA = "site long, measurement string, hour_local timestamp_ntz, n long, total double, batch_id long"
 #: ``tested`` is false once an hour has left the forecast hours, as the series grows.
 CHANGES_SCHEMA = "hour_local timestamp_ntz, actual double, forecast double, tested boolean, batch_id long"
 
@@ -43,7 +44,7 @@ def merge_hours(docs: DataFrame, hours_dir: str, batch_id: int, site: int, measu
 
 def current_series(spark: SparkSession, hours_dir: str) -> DataFrame:
     """The regular hourly series rebuilt from every merged batch."""
-    parts = spark.read.parquet(hours_dir)
+    parts = spark.read.schema(HOURS_SCHEMA).parquet(hours_dir)
     means = parts.groupBy(*SERIES_KEYS, "hour_local").agg((F.sum("total") / F.sum("n")).alias("v"))
     return regular_hourly(means, SERIES_KEYS, "hour_local", "v", "hourly_value")
 

@@ -28,6 +28,10 @@ from quarry.sources.tables import AIR_READINGS
 
 HOURLY_KEYS = ["site", "measurement", "hour_utc"]
 MERGED_SCHEMA = "batch_id long"
+#: Stored tables are read with their schemas: batches without usable documents leave them empty.
+TOTALS_SCHEMA = "site long, measurement string, hour_utc timestamp_ntz, n_readings long, value_sum double"
+LOG_SCHEMA = f"{TOTALS_SCHEMA}, day date, batch_id long"
+CURRENT_SCHEMA = f"{TOTALS_SCHEMA}, mean_value double, day date"
 MEASUREMENT_VALUES = {"P1": "p1", "P2": "p2", "temperature": "temperature", "humidity": "humidity"}
 
 
@@ -81,7 +85,7 @@ def merge_partials(partials: DataFrame, table_dir: str, batch_id: int) -> None:
     # One file per day partition: a batch's partials and a day's totals are small.
     (logged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(_log_dir(table_dir)))
-    log = spark.read.parquet(_log_dir(table_dir))
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_dir(table_dir))
     touched = log.where(F.col("batch_id") == int(batch_id)).select("day").distinct()
     totals = log.join(touched, "day", "left_semi").groupBy(*HOURLY_KEYS, "day").agg(
         F.sum("n_readings").cast("bigint").alias("n_readings"), F.sum("value_sum").alias("value_sum"))
@@ -105,7 +109,7 @@ def merged_batches(spark: SparkSession, table_dir: str) -> list[int]:
 
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current hourly table, one row per (site, measurement, hour_utc)."""
-    return spark.read.parquet(_current_dir(table_dir)).select(*HOURLY_KEYS, "n_readings", "value_sum", "mean_value")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(_current_dir(table_dir)).select(*HOURLY_KEYS, "n_readings", "value_sum", "mean_value")
 
 
 def start_hourly_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -22,6 +22,36 @@ def test_price_model_on_other_files(spark, data_root, folder):
         assert folder == "odd" or r.model_mae < r.baseline_mae
 
 
+def test_sums_give_the_models_of_separate_fits(spark, sf001):
+    cleaned = mexico.training_table(spark, sf001)
+    rows = {r.source_file: r.model_mae for r in mexico.file_holdout(cleaned).collect()}
+    for name in sorted(rows)[:2]:
+        model = mexico.fit_price_model(cleaned.where(F.col("source_file") != name))
+        error = model.transform(cleaned.where(F.col("source_file") == name)).agg(
+            F.avg(F.abs(F.col("price_aprox_usd") - F.col("prediction")))).first()[0]
+        assert rows[name] == pytest.approx(error, rel=1e-6)
+
+
+def test_columns_without_training_values_count_as_zero(spark):
+    schema = ("source_file string, borough string, surface_covered_in_m2 double, lat double, lon double, price_aprox_usd double")
+    rows = [("a", None, 50.0 + i, None, float("nan"), 1000.0 * i) for i in range(9)]
+    rows += [("b", "north" if i % 2 else None, 60.0 + i, 19.0 + i, 99.0, 1500.0 * i) for i in range(8)]
+    table = spark.createDataFrame(rows, schema)
+    got = {r.source_file: r for r in mexico.file_holdout(table).collect()}
+    assert {name: (r.n_train, r.n_test) for name, r in got.items()} == {"a": (8, 9), "b": (9, 8)}
+    # The model of file a: a line through the areas, with a penalty of 1 on its slope.
+    slope = sum((i - 4) * 1000.0 * i for i in range(9)) / (sum((i - 4) ** 2 for i in range(9)) + 1)
+    errors = [abs(1500.0 * i - 4000 - slope * (6 + i)) for i in range(8)]
+    assert got["b"].model_mae == pytest.approx(sum(errors) / 8)
+    assert got["b"].baseline_mae == pytest.approx(sum(abs(1500.0 * i - 4000) for i in range(8)) / 8)
+    model = mexico.fit_price_model(table.where("source_file = 'a'"))
+    priced = model.transform(table.where("source_file = 'b'")).orderBy("surface_covered_in_m2").collect()
+    assert [r.prediction for r in priced] == pytest.approx([4000 + slope * (6 + i) for i in range(8)])
+    assert [r.feature for r in mexico.coefficient_table(spark, model).collect()] == ["surface_covered_in_m2", "lat", "lon"]
+    alone = mexico.file_holdout(table.where("source_file = 'a'")).collect()
+    assert [tuple(r) for r in alone] == [("a", 0, 9, None, None)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_damage_tree_in_other_districts(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -45,6 +45,15 @@ def test_merge_is_idempotent_and_additive(spark):
     assert sorted(r.n_readings for r in hourly.hourly_table(spark, table).collect()) == [1, 1, 2]
 
 
+def test_first_batch_without_usable_documents(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="hourly-"), "t")
+    docs = _docs(spark, ROWS)
+    hourly.merge_documents(docs.where("oid in ('e', 'f')"), table, 0)
+    assert hourly.hourly_table(spark, table).collect() == [] and hourly.merged_batches(spark, table) == [0]
+    hourly.merge_documents(docs.where("oid = 'a'"), table, 1)
+    assert [r.n_readings for r in hourly.hourly_table(spark, table).collect()] == [1]
+
+
 def test_no_batches_before_the_first_merge(spark):
     assert hourly.merged_batches(spark, os.path.join(tempfile.mkdtemp(prefix="hourly-"), "new")) == []
 
@@ -79,12 +88,13 @@ def test_forecasts_survive_restart_late_documents_and_replay(spark):
         forecast.start_forecast_stream(spark, os.path.join(landing, "*"), hours, forecasts, ckpt, order=2).awaitTermination()
         return {r.hour_local: (r.actual, r.forecast) for r in forecast.forecasts_table(spark, forecasts).collect()}
 
+    assert run("empty", [("x", start, 11, "P2", 500.0)]) == {}
     first = run("f0", rows[:40])
     second = run("f1", rows[40:])
     third = run("f2", late)
     assert len(first) == 4 and len(second) == len(third) == 6
     assert not first.keys() & second.keys()
     assert second.keys() == third.keys() and all(second[h][1] != third[h][1] for h in second)
-    forecast.refresh_forecasts(spark, hours, forecasts, 2, order=2)
+    forecast.refresh_forecasts(spark, hours, forecasts, 3, order=2)
     again = {r.hour_local: (r.actual, r.forecast) for r in forecast.forecasts_table(spark, forecasts).collect()}
     assert again == third
