@@ -1,8 +1,7 @@
 """Missing-data operators: profiles, drops and fills.
 
-Fill values that summarise a column (a mode, a share table) are computed by one
-aggregation and collected: their size is one value, or one entry per distinct value
-of the column, never the number of rows.
+Values that summarise a column come from counts of its distinct values.  Only single
+values are collected; tables of values stay distributed.
 """
 
 from __future__ import annotations
@@ -12,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sampling import uniform, weighted_choice
-from quarry.operators.stats import value_shares
+from quarry.operators.relational import top_k
+from quarry.operators.sampling import CELLS, share_intervals, uniform
+from quarry.session import cut_lineage
+
+#: Rows up to which a table of shares is sent to every task.
+BROADCAST_ROWS = 100_000
 
 
 def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,8 +39,14 @@ def fill_where(df: DataFrame, column: str, condition: Column, value: object) ->
 
 def column_mode(df: DataFrame, column: str):
     """The commonest non-null value; the smallest value wins a tie (None for an all-null column)."""
-    row = df.agg(F.mode(column, True).alias("m")).first()
-    return None if row is None else row["m"]
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return commonest(counts)
+
+
+def commonest(counts: DataFrame):
+    """The value with the largest n in (value, n), the smallest value on a tie; None without rows."""
+    row = top_k(counts, "n", 1, tie_breakers=["value"]).first()
+    return row and row["value"]
 
 
 def fill_mode(df: DataFrame, column: str) -> DataFrame:
@@ -47,20 +56,25 @@ def fill_mode(df: DataFrame, column: str) -> DataFrame:
 
 
 def fill_proportional(df: DataFrame, column: str, seed: int, key_columns: Sequence[str] | None = None,
-                      counts: list[tuple[object, int]] | None = None) -> DataFrame:
+                      counts: DataFrame | None = None) -> DataFrame:
     """Replace nulls by seeded draws that follow the shares of the column's present values.
 
     Each row's draw is a hash of the seed and ``key_columns`` (default: every column as
-    it stands), so the result does not depend on partitioning or row order.  ``counts``
-    (value, rows) may be given when already computed; otherwise they are aggregated.
+    it stands), so the result does not depend on partitioning or row order.  It is looked
+    up in a table of the values' shares, which may be of any size.  ``counts`` (value, n)
+    may be given when already computed; without values the nulls stay.
     """
-    shares = sorted(counts) if counts is not None else sorted(
-        (r[column], r["n"]) for r in value_shares(df, column).collect())
-    if not shares:
-        return df
-    keys = list(key_columns) if key_columns else df.columns
-    draw = weighted_choice(uniform(seed, keys), [v for v, _ in shares], [n for _, n in shares])
-    return df.withColumn(column, F.coalesce(F.col(column), draw))
+    if counts is None:
+        counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    shares = cut_lineage(share_intervals(counts, "value"))
+    if shares.count() <= BROADCAST_ROWS:
+        shares = F.broadcast(shares)
+    drawn = df.withColumn("_u", uniform(seed, list(key_columns) if key_columns else df.columns)).withColumn(
+        "_cell", F.floor(F.col("_u") * CELLS))
+    found = (F.col("_cell") == F.col("cell")) & (F.col("_u") >= F.col("start")) & (F.col("_u") < F.col("end"))
+    filled = {c: F.col(f"`{c}`") for c in df.columns} | {column: F.coalesce(F.col(column), F.col("_share.value"))}
+    shares = shares.select(F.struct("value").alias("_share"), "start", "end", "cell")
+    return drawn.join(shares, found, "left").select(*[value.alias(c) for c, value in filled.items()])
 
 
 def sparse_columns(df: DataFrame, threshold: float = 0.5) -> list[str]:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 _MANTISSA = (1 << 53) - 1
 _BUCKET_BITS = 12
+#: Cells of [0, 1) in which intervals are looked up.
+CELLS = 4096
 
 
 def row_hash(seed: int, cols: Sequence[str | Column]) -> Column:
@@ -51,6 +53,23 @@ def weighted_choice(u: Column, values: Sequence[object], weights: Sequence[float
     return last if expr is None else expr.otherwise(last)
 
 
+def share_intervals(counts: DataFrame, value: str) -> DataFrame:
+    """Cut [0, 1) into one interval per row of ``counts`` (value, n), as long as the value's share.
+
+    Returns ``value, start, end, cell``: a uniform number u draws the value with
+    start <= u < end, found among the rows whose cell is floor(u * CELLS).  Values are put
+    in line by their hash, part by part, so no task holds them all.
+    """
+    parts = counts.select(F.col(value).alias("value"), "n", F.xxhash64(value).alias("_h")).withColumn("_part", F.pmod("_h", F.lit(1024)))
+    line = Window.orderBy("_part")
+    offsets = parts.groupBy("_part").agg(F.sum("n").alias("_n")).select(
+        "_part", (F.sum("_n").over(line) - F.col("_n")).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    end = F.col("_before") + F.sum("n").over(Window.partitionBy("_part").orderBy("_h", "value"))
+    cuts = parts.join(offsets, "_part").select("value", ((end - F.col("n")) / F.col("_total")).alias("start"), (end / F.col("_total")).alias("end"))
+    cells = F.sequence(F.floor(F.col("start") * CELLS), F.floor(F.col("end") * CELLS))
+    return cuts.withColumn("cell", F.explode(cells))
+
+
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Turn one row with a count ``c`` into ``c`` identical rows, in bounded chunks.
 

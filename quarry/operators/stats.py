@@ -201,27 +201,11 @@ def null_profile(df: DataFrame, round_to: int | None = 4) -> DataFrame:
     )
 
 
-def value_counts_of(df: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple[object, int]]]:
-    """Counts of every non-null value of several columns, from one scan and one shuffle.
-
-    The columns are unpivoted into (column, value) pairs and counted together; the
-    result has one entry per distinct value and is returned sorted by value.
-    """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p"))
-    counts = pairs.where(F.col("p.v").isNotNull()).groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
-    out: dict[str, list[tuple[object, int]]] = {c: [] for c in columns}
-    for r in counts.collect():
-        out[r["c"]].append((r["v"], int(r["n"])))
-    return {c: sorted(v) for c, v in out.items()}
-
-
-def mode_of(counts: list[tuple[object, int]]):
-    """The commonest value of a value-count list; the smallest value wins a tie."""
-    if not counts:
-        return None
-    top = max(n for _, n in counts)
-    return min(v for v, n in counts if n == top)
+def value_counts_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, n) of every non-null value of several columns as text, from one scan and one shuffle."""
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
+    return pairs.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:

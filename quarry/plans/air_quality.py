@@ -11,6 +11,7 @@ analysis for every site and measurement at once, keyed by ``(site, measurement)`
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ OUTLIER_LIMIT = 100.0
 PARTICLE_MEASUREMENTS = ["P1", "P2"]
 # Measurement names and the value column each one fills.
 VALUE_COLUMNS = {"P1": "p1", "P2": "p2", "temperature": "temperature", "humidity": "humidity"}
-MAX_ORDER = 30
+ORDERS = range(1, 31)
 WALK_FORWARD_ORDER = 26
 TRAIN_FRACTION = 0.9
 ROLLING_HOURS = 168
 SERIES_KEYS = ["site", "measurement"]
+#: Stands for the model of a series with too few hours to fit one; no row is predicted with it.
+NO_MODEL = {"p": 1, "coef": [0.0, 0.0]}
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +157,12 @@ def run_readings_ingest(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Write the quarantine (with reasons) and the flat readings partitioned by site and day.
 
     Both writes replace their whole table, so a rerun after a stop leaves the same result.
+    Rows of a site and day are brought together first, so that they fill few files.
     """
     raw = readings(spark, input_dir)
     raw.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
-    ingest(raw).write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
+    ingest(raw).hint("rebalance", "site", "day_utc").write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
     return {"readings": spark.read.parquet(os.path.join(output_dir, "readings")).count()}
 
 
@@ -272,15 +276,15 @@ def pm25_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline(pm25_series(spark, data_dir), SERIES_KEYS).select("train_mean", "baseline_mae")
 
 
-def order_sweep(series: DataFrame, keys: list[str], max_p: int = MAX_ORDER) -> tuple[DataFrame, DataFrame]:
-    """Per series and order 1..max_p: n_obs, training MAE, is_best; plus the coefficients.
+def order_sweep(series: DataFrame, keys: list[str], orders: Sequence[int] = ORDERS) -> tuple[DataFrame, DataFrame]:
+    """Per series and order: n_obs, training MAE, is_best; plus the coefficients.
 
     MAE is null when an order has fewer equations than unknowns (n_obs < p + 1).  The
     best order has the smallest MAE, the smaller order on a tie.
     """
-    coefs = order_sweep_coefficients(series.where(F.col("split") == "train"), keys, "hourly_value", max_p)
+    coefs = order_sweep_coefficients(series.where(F.col("split") == "train"), keys, "hourly_value", orders)
     # A series without training hours has every order too, with no equations.
-    orders = series.select(*keys).distinct().withColumn("p", F.explode(F.sequence(F.lit(1), F.lit(max_p))))
+    orders = series.select(*keys).distinct().withColumn("p", F.explode(F.array(*[F.lit(p) for p in orders])))
     coefs = orders.join(coefs, [*keys, "p"], "left").withColumn("n_obs", F.coalesce("n_obs", F.lit(0)))
     table = coefs.withColumn("mae", F.when(F.col("n_obs") >= F.col("p") + 1, F.col("mae")))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("mae").asc_nulls_last(), F.col("p")))
@@ -296,23 +300,24 @@ def pm25_ar_order_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_model(spark: SparkSession, data_dir: str, p: int | None = None):
-    """The series and its model of order ``p``, by default the best order."""
+    """The series and its model of order ``p``, by default the best order; None if there are too few hours."""
     from quarry.session import cut_lineage
 
     series = cut_lineage(pm25_series(spark, data_dir))
-    _, coefs = order_sweep(series, SERIES_KEYS)
-    best = coefs.where(F.col("is_best") if p is None else F.col("p") == p).first()
-    return series, best
+    _, coefs = order_sweep(series, SERIES_KEYS, ORDERS if p is None else [p])
+    return series, coefs.where("is_best" if p is None else "coef is not null").first()
 
 
 def pm25_ar_fit(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
     """Intercept and lag coefficients of the model of order ``p`` (default: the best order)."""
     _, best = _best_model(spark, data_dir, p)
-    rows = [("const", float(best["coef"][0]))] + [(f"lag_{i}", float(v)) for i, v in enumerate(best["coef"][1:], 1)]
+    rows = [("const" if i == 0 else f"lag_{i}", float(v)) for i, v in enumerate(best["coef"] if best else [])]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def _in_sample_best(series: DataFrame, best) -> DataFrame:
+    if best is None:
+        series, best = series.limit(0), NO_MODEL
     p = int(best["p"])
     train = with_lags(series.where(F.col("split") == "train"), SERIES_KEYS, "hour_local", "hourly_value", p)
     coef = F.array(*[F.lit(float(v)) for v in best["coef"]])
@@ -344,6 +349,8 @@ def pm25_residual_acf(spark: SparkSession, data_dir: str, p: int | None = None)
 def pm25_ar_forecast_next(spark: SparkSession, data_dir: str, p: int | None = None) -> DataFrame:
     """Forecast for the hour after the training period from the model of order ``p`` (default: the best order)."""
     series, best = _best_model(spark, data_dir, p)
+    if best is None:
+        series, best = series.limit(0), NO_MODEL
     p = int(best["p"])
     train = with_lags(series.where(F.col("split") == "train"), SERIES_KEYS, "hour_local", "hourly_value", p)
     last = train.where(F.col("t") == train_count(F.col("n"), TRAIN_FRACTION) - 1)
@@ -509,7 +516,7 @@ def run_air_quality_forecast(spark: SparkSession, input_dir: str, output_dir: st
     series_walk_forward(series, SERIES_KEYS, order).write.mode("overwrite").parquet(out("walk_forward"))
     wf = spark.read.parquet(out("walk_forward"))
     test_mae = wf.agg(F.avg(F.abs(F.col("actual") - F.col("forecast")))).first()[0]
-    return {"best_p": int(best["p"]), "test_mae": test_mae}
+    return {"best_p": best and int(best["p"]), "test_mae": test_mae}
 
 
 AIR_READINGS_FLAT_SQL = """

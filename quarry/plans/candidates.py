@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import half_precision, keep_digits, level_rank, map_values, ordered_label, strip_space
 from quarry.models.tabular import fit_logistic
-from quarry.operators.missing import fill_constant, fill_proportional, fill_where, null_rows
+from quarry.operators.missing import commonest, fill_constant, fill_proportional, fill_where, null_rows
 from quarry.operators.relational import column_stats, nominal_levels
-from quarry.operators.stats import mode_of, null_profile, value_counts_of, value_shares
+from quarry.operators.stats import null_profile, value_counts_of, value_shares
 from quarry.session import cut_lineage
 from quarry.sources import read_table
 
@@ -109,8 +109,8 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
     2. a missing company_type becomes 'Missing';
     3. a missing company_size becomes '0' where experience is '0';
     4. other missing company sizes are drawn, seeded, from the shares of the stated
-       sizes at this point (the shares are a small table collected once; each row's
-       draw is a hash of the seed and the row, so it does not depend on partitioning);
+       sizes at this point (each row's draw is a hash of the seed and the row, so it
+       does not depend on partitioning);
     5. a missing major_discipline takes the commonest value (smallest text on a tie);
     6. job_change becomes a boolean; 7. relevant_experience, stripped, maps to a
        boolean; 8. city keeps its digits; 9. 'never'/'Never' last jobs become '0' and
@@ -122,9 +122,9 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
     df = fill_where(df, "company_size", F.col("experience") == "0", "0")
     # The size shares (after rule 3) and the discipline counts come from one pass;
     # rules 2 to 4 do not change major_discipline, so its mode is the same at rule 5.
-    counts = value_counts_of(df, ["company_size", "major_discipline"])
-    df = fill_proportional(df, "company_size", seed, key_columns=raw.columns, counts=counts["company_size"])
-    discipline = mode_of(counts["major_discipline"])
+    counts = cut_lineage(value_counts_of(df, ["company_size", "major_discipline"]))
+    df = fill_proportional(df, "company_size", seed, key_columns=raw.columns, counts=counts.where("column_name = 'company_size'"))
+    discipline = commonest(counts.where("column_name = 'major_discipline'"))
     if discipline is not None:
         df = fill_constant(df, "major_discipline", discipline)
     df = df.withColumn("job_change", (F.col("job_change") != 0))
@@ -152,12 +152,13 @@ def shortlist(clean: DataFrame) -> DataFrame:
     (ranks descending, nulls last), so ties share a rank.  Rows are first counted per
     distinct rank tuple (at most the product of the level counts, 12,600), the tuples
     are ranked, and the small tuple table is joined back: no global sort of all rows.
+    Only the kept rows are materialised for that.
     """
     ranks = {n: level_rank(c, lv) for c, lv, n in RANKED}
     exp_min = EXPERIENCE_LEVELS.index(MIN_EXPERIENCE) + 1
     size_min = COMPANY_SIZE_LEVELS.index(MIN_COMPANY_SIZE) + 1
-    kept = clean.withColumns(ranks).where(
-        (F.col("experience_rank") >= exp_min) & (F.col("company_size_rank") >= size_min))
+    kept = cut_lineage(clean.withColumns(ranks).where(
+        (F.col("experience_rank") >= exp_min) & (F.col("company_size_rank") >= size_min)))
     names = [n for _, _, n in RANKED]
     tuples = kept.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(n).desc_nulls_last() for n in names]
@@ -169,11 +170,8 @@ def shortlist(clean: DataFrame) -> DataFrame:
 
 
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank.
-
-    The cleaned table is read twice (rank tuples and rows), so it is materialised once.
-    """
-    return shortlist(cut_lineage(candidate_clean(spark, data_dir)))
+    """Cleaned candidates with 10+ years at firms of 1000+ staff, with their sort rank."""
+    return shortlist(candidate_clean(spark, data_dir))
 
 
 def job_change_probabilities(clean: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -30,7 +30,7 @@ def _lstsq(y, p):
 
 def test_sweep_recovers_ar2_and_matches_lstsq(spark):
     ys = {"a": _ar2(3000, 1), "b": _ar2(400, 2)}
-    got = {(r.s, r.p): r for r in order_sweep_coefficients(_frame(spark, ys), ["s"], "v", 5).collect()}
+    got = {(r.s, r.p): r for r in order_sweep_coefficients(_frame(spark, ys), ["s"], "v", range(1, 6)).collect()}
     c = got[("a", 2)].coef
     assert abs(c[0] - 5) < 0.5 and abs(c[1] - 0.6) < 0.05 and abs(c[2] + 0.2) < 0.05
     for key, y in ys.items():
@@ -40,6 +40,23 @@ def test_sweep_recovers_ar2_and_matches_lstsq(spark):
             assert got[(key, p)].n_obs == len(y) - p
 
 
+@pytest.mark.parametrize("block_rows", [7, 100, 8192])
+def test_blocks_of_a_series_add_up(spark, block_rows):
+    ys = {"a": _ar2(500, 3), "short": _ar2(6, 4), "tiny": _ar2(2, 4), "flat": np.full(60, 3.0)}
+    got = {(r.s, r.p): r for r in order_sweep_coefficients(_frame(spark, ys), ["s"], "v", [3, 1, 7], block_rows).collect()}
+    assert set(got) == {(s, p) for s in ys for p in (1, 3, 7)}
+    for (s, p), r in got.items():
+        y = ys[s]
+        assert r.n_obs == max(0, len(y) - p)
+        if not r.n_obs:
+            assert r.coef is None and r.mae is None
+            continue
+        want = _lstsq(y, p)
+        assert np.allclose(r.coef, want, rtol=1e-6, atol=1e-6)
+        x = np.column_stack([np.ones(len(y) - p)] + [y[p - i: len(y) - i] for i in range(1, p + 1)])
+        assert r.mae == pytest.approx(np.abs(y[p:] - x @ want).mean(), abs=1e-6)
+
+
 def _walk(spark, y, p, min_eq=None):
     wf = walk_forward(_frame(spark, {"a": y}), ["s"], "i", "v", p, train_count(F.col("n"), 0.9), min_eq)
     return [r.forecast for r in wf.orderBy("i").collect()]

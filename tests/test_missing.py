@@ -40,6 +40,22 @@ def test_proportional_fill_only_touches_nulls_and_follows_shares(spark):
     assert abs(drawn["a"] / 4000 - 0.25) < 0.03 and None not in drawn
 
 
+def test_proportional_fill_of_very_many_values(spark, monkeypatch):
+    monkeypatch.setattr("quarry.operators.missing.BROADCAST_ROWS", 1000)
+    present = spark.range(150_000).selectExpr("id as k", "case when id < 50000 then 'common' else concat('v', id) end as v")
+    missing = spark.range(150_000, 180_000).selectExpr("id as k", "cast(null as string) as v")
+    df = present.union(missing)
+    filled = fill_proportional(df, "v", 5, ["k"])
+    assert filled.columns == ["k", "v"] and filled.where("v is null").count() == 0
+    assert filled.where("k < 150000").exceptAll(present).isEmpty() and filled.count() == 180_000
+    drawn = filled.where("k >= 150000")
+    assert abs(drawn.where("v = 'common'").count() / 30_000 - 1 / 3) < 0.01
+    assert drawn.select("v").distinct().count() > 15_000
+    again = fill_proportional(df.repartition(7), "v", 5, ["k"])
+    assert again.exceptAll(filled).isEmpty()
+    assert fill_proportional(missing, "v", 5).where("v is null").count() == 30_000
+
+
 def test_row_numbers_are_a_permutation_and_follow_order(spark):
     from quarry.operators.relational import row_numbers, slice_rows
 
