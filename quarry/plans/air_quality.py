@@ -157,12 +157,14 @@ def run_readings_ingest(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Write the quarantine (with reasons) and the flat readings partitioned by site and day.
 
     Both writes replace their whole table, so a rerun after a stop leaves the same result.
-    Rows of a site and day are brought together first, so that they fill few files.
+    The rows of a site and day are brought together first, so that they fill one file.
     """
     raw = readings(spark, input_dir)
+    # A stated number of tasks is kept: opening the files takes longer than filling them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     raw.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
-    ingest(raw).hint("rebalance", "site", "day_utc").write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
+    ingest(raw).repartition(tasks, "site", "day_utc").write.mode("overwrite").partitionBy("site", "day_utc").parquet(os.path.join(output_dir, "readings"))
     return {"readings": spark.read.parquet(os.path.join(output_dir, "readings")).count()}
 
 

@@ -8,10 +8,10 @@ schema is used when given; otherwise types are found from all values.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +22,8 @@ NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 #: The last part of a path, or the one before it for a part of a folder.
 FILE_NAME = r"([^/]+?)(?:/part-[^/]*)?$"
+#: The path of a row's file, as it was given.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
 def _nullify(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
@@ -78,29 +80,50 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     return out
 
 
+def file_headers(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """(path, header): the first line of every file matching ``pattern``, found by one job.
+
+    Each file gets a task, which stops after its first lines.  Empty files have no row.
+    """
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    own_task = {"spark.sql.files.maxPartitionBytes": str(1 << 40), "spark.sql.files.openCostInBytes": str(1 << 40)}
+    before = {name: spark.conf.get(name) for name in own_task}
+    lines = spark.read.text(pattern).select(F.expr(FILE_PATH).alias("path"), F.col("value").alias("header"), "_metadata.file_block_start")
+    found = lines.mapInArrow(first_row, "path string, header string, file_block_start long").where("file_block_start = 0")
+    try:
+        for name, value in own_task.items():
+            spark.conf.set(name, value)
+        rows = [(row.path, row.header) for row in found.collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    return rows
+
+
 def read_matching_files(spark: SparkSession, pattern: str, exclude: str | None = "test",
                         schema: T.StructType | None = None, file_column: str = "source_file",
                         missing_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read every file matching ``pattern`` (skipping names containing ``exclude``), stacked by column name.
 
-    Spark lists the files and reads their headers, so they may lie on any storage that it
+    One job lists the files with their headers, so they may lie on any storage that Spark
     reads.  A folder of ``part-`` files, as Spark writes them, counts as one file with the
     folder's name.  One multi-file read matches columns by position, so files with the same
     header are read together and these groups are stacked by column name.  ``file_column``
     holds each row's file name.  Types are found as in ``read_csv``, over all files.
     """
-    parts_of: dict[str, list[str]] = {}
-    for path in sorted(unquote(p) for p in spark.read.text(pattern).inputFiles()):
-        name = re.search(FILE_NAME, path).group(1)
-        if exclude is None or exclude not in name:
-            parts_of.setdefault(name, []).append(path)
-    if not parts_of:
+    by_header: dict[str, list[str]] = {}
+    for path, header in sorted(file_headers(spark, pattern)):
+        if exclude is None or exclude not in re.search(FILE_NAME, path).group(1):
+            # A header with a line break in a name goes on in the next line: such a file is read by itself.
+            by_header.setdefault(path if header.count('"') % 2 else header, []).append(path)
+    if not by_header:
         raise FileNotFoundError(pattern)
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for paths in parts_of.values():
-        by_header.setdefault(tuple(_csv_reader(spark, multi_line).csv(paths[0]).columns), []).extend(paths)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.regexp_extract(path, FILE_NAME, 1)
+    name = F.regexp_extract(F.expr(FILE_PATH), FILE_NAME, 1)
     groups = [_csv_reader(spark, multi_line).csv(paths).select("*", name.alias(file_column)) for paths in by_header.values()]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
     clean = _nullify(stacked, missing_tokens)

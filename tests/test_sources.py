@@ -41,6 +41,27 @@ def test_matching_files_with_different_headers(spark):
     assert rows[3].source_file == "listings-2.csv"
 
 
+def test_more_files_need_no_more_jobs(spark):
+    headers = ["id,price", "price,id", 'id,"two\nlines",price']
+
+    def jobs(n):
+        folder = tempfile.mkdtemp(prefix="files-")
+        for i in range(n):
+            row = [f"{i},1.5", f"1.5,{i}", f"{i},x,1.5"][i % 3 if i < 3 else i % 2]
+            lines = [headers[i % 3 if i < 3 else i % 2], row] + [row] * (60_000 if i == 1 else 0)
+            _write(os.path.join(folder, f"Größe {i}+.csv"), "\n".join(lines) + "\n")
+        _write(os.path.join(folder, "empty.csv"), "")
+        spark.sparkContext.setJobGroup(folder, "reading files")
+        df = read_matching_files(spark, os.path.join(folder, "*.csv"), multi_line=True)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(df.columns) == sorted(["id", "price", "two\nlines", "source_file"])
+        assert {(r.id, r.price, r.source_file) for r in df.distinct().collect()} == {(i, 1.5, f"Größe {i}+.csv") for i in range(n)}
+        assert df.count() == n + 60_000
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    assert jobs(80) == jobs(110) > 0
+
+
 def test_types_come_from_all_values(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "my file.csv")
     _write(path, 'a,b,c,d,e\nN/A,1,x,,1\n7,2.5,"two\nlines, ""quoted""",NA,99999999999999999999\n')
