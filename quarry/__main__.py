@@ -11,6 +11,7 @@ Jobs:
   site-walk-forward     walk-forward forecasts of every site's particle series, by site
   readings-ingest       flatten, de-duplicate and quarantine sensor documents
   damage-classifier     district extract, baselines, logistic and tree models, predictions
+  building-files        classify buildings in CSV files with a saved tree (--model_dir FOLDER)
 
 Parameters are passed as ``--name value`` and forwarded to the job (integers are
 converted).  The session comes from the environment (``spark-submit`` settings).
@@ -38,6 +39,7 @@ def _jobs():
         "site-day-ahead": air_quality.run_site_day_ahead_forecast,
         "readings-ingest": air_quality.run_readings_ingest,
         "damage-classifier": buildings.run_damage_classifier,
+        "building-files": buildings.run_building_file_scoring,
     }
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import last_char_int
 from quarry.operators.stats import box_stats, value_shares
-from quarry.sources import read_table
+from quarry.sources import TABLE_SCHEMAS, read_matching_files, read_table
 
 STRUCTURE_COLUMNS = [
     "count_floors_pre_eq", "count_floors_post_eq", "age_building", "plinth_area_sq_ft",
@@ -298,6 +299,52 @@ def damage_classifier(spark: SparkSession, data_dir: str, district: int = 3, dep
     return scored.select("b_id", F.col("prediction").cast("int").alias("severe_damage_pred"))
 
 
+def save_classifier(spark: SparkSession, tree: PipelineModel, codes: dict[str, dict[str | None, int]], folder: str) -> None:
+    """Save a fitted damage tree with the level codes that its text features need."""
+    rows = [(feature, level, code) for feature, levels in codes.items() for level, code in levels.items()]
+    spark.createDataFrame(rows, "feature string, level_text string, code int").write.mode("overwrite").parquet(
+        os.path.join(folder, "tree_codes"))
+    tree.write().overwrite().save(os.path.join(folder, "tree_model"))
+
+
+def load_classifier(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict[str, dict[str | None, int]]]:
+    """A saved damage tree and its level codes."""
+    from quarry.operators.encoding import collect_codes
+
+    codes = {feature: {} for feature in TEXT_FEATURES} | collect_codes(spark.read.parquet(os.path.join(folder, "tree_codes")))
+    return PipelineModel.load(os.path.join(folder, "tree_model")), codes
+
+
+def score_building_files(spark: SparkSession, pattern: str, model_dir: str) -> DataFrame:
+    """Classify buildings delivered as comma-separated files with a saved damage tree.
+
+    Columns are matched by their headers, in any order; ``b_id`` is the key of a row and no
+    feature.  An empty field is a missing value, a quoted empty one an empty text.  A file
+    that lacks a column is an error.
+    """
+    from quarry.operators.encoding import apply_codes
+
+    tree, codes = load_classifier(spark, model_dir)
+    columns = ["b_id", *FEATURES]
+    buildings = read_matching_files(spark, pattern, exclude=None, schema=TABLE_SCHEMAS["building_test_features"],
+                                    missing_tokens=[], multi_line=True, required=columns)
+    # The tree reads codes under the features' names; the texts are kept beside them.
+    texts = {f"{name}_text": F.col(name) for name in TEXT_FEATURES}
+    scored = tree.transform(apply_codes(buildings.select(*columns).withColumns(texts), codes))
+    kept = [F.col(f"{name}_text").alias(name) if name in TEXT_FEATURES else F.col(name) for name in columns]
+    return scored.select(*kept, F.col("prediction").cast("int").alias("severe_damage_pred"))
+
+
+def run_building_file_scoring(spark: SparkSession, input_dir: str, output_dir: str, model_dir: str, files: str = "*.csv") -> dict:
+    """Write the classes of all buildings in a folder of files as a table.
+
+    ``model_dir`` is the output folder of the damage job, which saves its tree there.
+    """
+    path = os.path.join(output_dir, "building_predictions")
+    score_building_files(spark, os.path.join(input_dir, files), model_dir).write.mode("overwrite").parquet(path)
+    return {"buildings": spark.read.parquet(path).count()}
+
+
 def damage_district_transfer(spark: SparkSession, data_dir: str, district: int = 3, depth: int = 10) -> DataFrame:
     """Accuracy of one district's damage tree in every other district, beside the commoner class's share."""
     from quarry.operators.encoding import apply_codes
@@ -380,7 +427,7 @@ def run_damage_classifier(spark: SparkSession, input_dir: str, output_dir: str,
         .write.mode("overwrite").parquet(out("tree_validation_curve"))
 
     tree = fit_tree(ctrain, FEATURES, "severe_damage", final_depth, seed=seed)
-    tree.write().overwrite().save(out("tree_model"))
+    save_classifier(spark, tree, codes, output_dir)
     imp = tree.stages[-1].featureImportances.toArray()
     ranked = sorted(((f, float(imp[i])) for i, f in enumerate(FEATURES)), key=lambda t: (t[1], t[0]))
     spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(ranked)],

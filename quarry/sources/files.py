@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 # Text tokens read as missing values in delimited exports.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "-NaN", "-nan"]
+#: What the reader puts for a quoted empty text, to tell it from an empty field.
+QUOTED_EMPTY = "\u0001empty\u0001"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 #: The last part of a path, or the one before it for a part of a folder.
@@ -27,7 +29,8 @@ FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
 def _nullify(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
+    texts = {c: F.when(F.col(f"`{c}`") == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f"`{c}`")) for c in df.columns}
+    return df.select(*[F.when(~text.isin(*tokens), text).alias(c) for c, text in texts.items()])
 
 
 def _cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -58,8 +61,15 @@ def _typed(df: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(df.columns, types)])
 
 
+def _require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if missing := [c for c in columns if c not in df.columns]:
+        raise ValueError(f"columns {missing} are not in the file; it has {df.columns}")
+    return df
+
+
 def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = spark.read.option("header", True).option("escape", '"').option("emptyValue", QUOTED_EMPTY)
+    return reader.option("multiLine", multi_line)
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
@@ -73,11 +83,9 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     that column is checked to be present, for use as the row key.  ``multi_line`` allows
     line breaks inside quoted values; a file is then read by one task.
     """
-    clean = _nullify(_csv_reader(spark, multi_line).csv(path), missing_tokens)
-    out = _typed(clean) if schema is None else _cast_like(clean, schema)
-    if key_column is not None and key_column not in out.columns:
-        raise ValueError(f"key column {key_column!r} is not in the file")
-    return out
+    found = _require(_csv_reader(spark, multi_line).csv(path), [key_column] if key_column else [])
+    clean = _nullify(found, missing_tokens)
+    return _typed(clean) if schema is None else _cast_like(clean, schema)
 
 
 def file_headers(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
@@ -107,14 +115,15 @@ def file_headers(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
 
 def read_matching_files(spark: SparkSession, pattern: str, exclude: str | None = "test",
                         schema: T.StructType | None = None, file_column: str = "source_file",
-                        missing_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
+                        missing_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False,
+                        required: Sequence[str] = ()) -> DataFrame:
     """Read every file matching ``pattern`` (skipping names containing ``exclude``), stacked by column name.
 
     One job lists the files with their headers, so they may lie on any storage that Spark
     reads.  A folder of ``part-`` files, as Spark writes them, counts as one file with the
     folder's name.  One multi-file read matches columns by position, so files with the same
     header are read together and these groups are stacked by column name.  ``file_column``
-    holds each row's file name.  Types are found as in ``read_csv``, over all files.
+    holds each row's file name.  A file without a ``required`` column is an error.  Types are found as in ``read_csv``, over all files.
     """
     by_header: dict[str, list[str]] = {}
     for path, header in sorted(file_headers(spark, pattern)):
@@ -124,7 +133,7 @@ def read_matching_files(spark: SparkSession, pattern: str, exclude: str | None =
     if not by_header:
         raise FileNotFoundError(pattern)
     name = F.regexp_extract(F.expr(FILE_PATH), FILE_NAME, 1)
-    groups = [_csv_reader(spark, multi_line).csv(paths).select("*", name.alias(file_column)) for paths in by_header.values()]
+    groups = [_require(_csv_reader(spark, multi_line).csv(paths), required).select("*", name.alias(file_column)) for paths in by_header.values()]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
     clean = _nullify(stacked, missing_tokens)
     if schema is None:

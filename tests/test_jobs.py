@@ -18,7 +18,7 @@ JOBS = [
     (air_quality.run_readings_ingest, ["quarantine", "readings"]),
     (air_quality.run_site_series_walk_forward, ["walk_forward", "test_errors"]),
     (buildings.run_damage_classifier, ["building_extract", "class_balance", "roof_type_severe_rate",
-                                       "tree_validation_curve", "tree_model", "tree_importance", "predictions"]),
+                                       "tree_validation_curve", "tree_model", "tree_codes", "tree_importance", "predictions"]),
 ]
 
 
