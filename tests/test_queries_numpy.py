@@ -82,7 +82,7 @@ def test_damage_split_models_and_predictions(spark, sf):
     curve = B.damage_tree_validation_curve(spark, sf).orderBy("depth").collect()
     assert [r.depth for r in curve] == list(range(1, 16))
     assert all(a.train_accuracy <= b.train_accuracy + 1e-12 for a, b in zip(curve, curve[1:]))
-    assert curve[9].val_accuracy >= base.baseline_accuracy - 0.05
+    assert curve[9].val_accuracy >= base.baseline_accuracy
     choice = B.damage_tree_depth_choice(spark, sf).first()
     assert choice.val_accuracy == max(r.val_accuracy for r in curve)
     assert choice.depth == min(r.depth for r in curve if r.val_accuracy == choice.val_accuracy)
