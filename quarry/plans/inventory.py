@@ -1,4 +1,4 @@
-"""Shape of every raw table: the first check of each workflow."""
+"""Checks of whole tables: the shape of every raw table, and drift between training and scoring tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources import TABLE_SCHEMAS
+from quarry.operators.drift import column_drift
+from quarry.plans import buildings, mexico
+from quarry.sources import TABLE_SCHEMAS, read_table
 
 
 def dataset_shape_report(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
@@ -30,3 +32,17 @@ DATASET_SHAPE_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE {name})) AS n_columns FROM {name}"
     for name in TABLE_SCHEMAS
 )
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str, district: int = 3) -> DataFrame:
+    """How far each feature of the two scoring tables has drifted from what the models learned from."""
+    pairs = {
+        "price": (mexico.mexico_listings_wrangle(spark, data_dir), "mexico_test_features", mexico.NUMERIC_FEATURES, mexico.TEXT_FEATURES),
+        "damage": (buildings.building_dataset_extract(spark, data_dir, district), "building_test_features",
+                   buildings.NUMERIC_FEATURES, buildings.TEXT_FEATURES),
+    }
+    reports = [column_drift(train, read_table(spark, data_dir, scoring), numbers, texts).select(
+        F.lit(model).alias("model"), "feature", F.col("n_old").alias("n_train"), F.col("n_new").alias("n_scoring"),
+        F.col("old_null_share").alias("train_null_share"), F.col("new_null_share").alias("scoring_null_share"), "distance")
+        for model, (train, scoring, numbers, texts) in pairs.items()]
+    return reports[0].unionAll(reports[1])
