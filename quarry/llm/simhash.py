@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import written
+from quarry.llm.tables import joined_evenly, written
 
 SEED = 42
 #: Rows of a bucket that one comparison cell takes from each side.
@@ -198,8 +198,9 @@ def simhash_groups(documents: DataFrame, shingle: int = 4, radius: int = 4) -> D
     prints = written(fingerprints(documents, shingle), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     roots = connected_components(fingerprint_links(firsts, radius)).withColumnRenamed("node", "fingerprint")
-    linked = firsts.join(roots, "fingerprint", "left").select("fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+    linked = written(firsts.join(roots, "fingerprint", "left").select(
+        "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root")), "linked")
     smallest = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = written(linked.join(smallest, "root").select("fingerprint", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select(
+    groups = written(joined_evenly(linked, smallest, "root").select("fingerprint", "component_id"), "groups")
+    return joined_evenly(prints, groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
