@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quarry.plans import air_quality as A
+from quarry.plans import mexico as M
 from quarry.sources.tables import AIR_READINGS
 
 
@@ -52,3 +53,50 @@ def test_no_readings(spark):
     result = A.run_air_quality_forecast(spark, folder, os.path.join(folder, "out"))
     assert result == {"best_p": None, "test_mae": None}
     assert spark.read.parquet(os.path.join(folder, "out", "walk_forward")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def site_series(spark, sf001):
+    rows = A.particle_series(spark, sf001).toPandas().sort_values("hour_local")
+    return {key: part for key, part in rows.groupby(["site", "measurement"])}
+
+
+def test_order_sweep_of_every_site(spark, sf001, site_series):
+    got = {(r.site, r.measurement, r.p): r for r in A.site_series_ar_sweep(spark, sf001).collect()}
+    assert set(got) == {(*key, p) for key in site_series for p in range(1, 31)}
+    for key, part in list(site_series.items())[:6]:
+        y = part.loc[part["split"] == "train", "hourly_value"].to_numpy()
+        for p in (1, 2, 17, 30):
+            r = got[*key, p]
+            assert r.n_obs == max(0, len(y) - p)
+            if r.n_obs < p + 1:
+                assert r.mae is None
+                continue
+            x = design(y, p)
+            assert r.mae == pytest.approx(np.abs(y[p:] - x @ np.linalg.lstsq(x, y[p:], rcond=None)[0]).mean(), rel=1e-6, abs=1e-7)
+        errors = {p: got[*key, p].mae for p in range(1, 31) if got[*key, p].mae is not None}
+        best = [p for p in range(1, 31) if got[*key, p].is_best]
+        assert best == ([min(errors, key=lambda p: (errors[p], p))] if errors else [])
+
+
+def test_autocorrelation_of_every_site(spark, sf001, site_series):
+    got = A.site_series_acf(spark, sf001).toPandas()
+    assert set(zip(got["site"], got["measurement"])) == set(site_series)
+    for key, part in list(site_series.items())[:6]:
+        d = part["hourly_value"].to_numpy() - part["hourly_value"].mean()
+        own = got[(got["site"] == key[0]) & (got["measurement"] == key[1])]
+        for lag, acf in zip(own["lag_hours"], own["acf"]):
+            if d @ d > 1e-9:
+                assert acf == pytest.approx(d[lag:] @ d[:len(d) - lag] / (d @ d), abs=1e-9)
+
+
+def test_approximate_area_percentiles(spark, sf001):
+    filtered = M.filtered_rows(M.listings(spark, sf001)).select("source_file", "surface_covered_in_m2").toPandas()
+    rows = M.mexico_area_quantiles_approx(spark, sf001, accuracy=100).collect()
+    assert {r.source_file for r in rows} == set(filtered["source_file"])
+    for r in rows:
+        own = filtered.loc[filtered["source_file"] == r.source_file, "surface_covered_in_m2"]
+        area = own.dropna()
+        assert r.n_rows == len(own)
+        for value, share in ((r.q10, 0.1), (r.q90, 0.9)):
+            assert (area < value).mean() <= share + 0.02 and (area <= value).mean() >= share - 0.02
