@@ -1,10 +1,13 @@
 """Interleaved shards: even sizes, an equal mixture everywhere, and a result that only the rows and the seed decide."""
 
+import os
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm.queries import sharded_documents
 from quarry.llm.shards import interleaved_shards
 
 SCHEMA = "doc_id long, source string, text string, rank int, `odd.name` string"
@@ -47,3 +50,17 @@ def test_empty_table_and_replaced_columns(spark, rows):
     assert interleaved_shards(rows.limit(0), 4).collect() == []
     once = interleaved_shards(rows, 4)
     assert interleaved_shards(once, 3).columns == once.columns
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sizes_and_checksums_of_documents(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    texts = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text").collect()
+    want = [(r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in texts]
+    got = sharded_documents(spark, data_dir)
+    assert got.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("text_crc32", "bigint"), ("law", "string"),
+                          ("shard", "int"), ("slot", "bigint"), ("grown_shard", "int")]
+    rows = got.collect()
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in rows) == sorted(want)
+    counts = Counter(r.shard for r in rows)
+    assert set(counts) == set(range(16)) and max(counts.values()) - min(counts.values()) <= 1
