@@ -9,8 +9,10 @@ from quarry.plans import air_quality as A
 from quarry.plans import brazil as BR
 from quarry.plans import buildings as B
 from quarry.plans import candidates as C
+from quarry.plans import comparables as CP
 from quarry.plans import inventory as I
 from quarry.plans import mexico as M
+from quarry.plans import site_neighbours as SN
 
 CASES = [
     (A.readings_site_counts, A.READINGS_SITE_COUNTS_SQL),
@@ -61,6 +63,8 @@ CASES = [
     (M.mexico_unseen_boroughs, M.MEXICO_UNSEEN_BOROUGHS_SQL),
     (M.mexico_price_by_area, M.MEXICO_PRICE_BY_AREA_SQL),
     (M.mexico_price_by_location, M.MEXICO_PRICE_BY_LOCATION_SQL),
+    (SN.site_neighbour_check, SN.SITE_NEIGHBOUR_CHECK_SQL),
+    (CP.mexico_comparable_prices, CP.MEXICO_COMPARABLE_PRICES_SQL),
     (B.building_join_losses, B.BUILDING_JOIN_LOSSES_SQL),
     (B.damage_unseen_levels, B.DAMAGE_UNSEEN_LEVELS_SQL),
 ]
