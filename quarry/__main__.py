@@ -7,6 +7,7 @@ Jobs:
   brazil-housing        harmonise both Brazil exports and write the price summaries
   mexico-import         load a folder of Mexico City listing files (CSV) as one table
   mexico-price-model    clean Mexico City files, fit the ridge model, write predictions
+  comparable-prices     value apartments from the nearest listed ones
   pm25-forecast         build the PM2.5 series, sweep AR orders, walk forward
   site-walk-forward     walk-forward forecasts of every site's particle series, by site
   readings-ingest       flatten, de-duplicate and quarantine sensor documents
@@ -25,7 +26,7 @@ import sys
 
 
 def _jobs():
-    from quarry.plans import air_quality, brazil, buildings, candidates, mexico
+    from quarry.plans import air_quality, brazil, buildings, candidates, comparables, mexico
 
     return {
         "candidate-shortlist": candidates.run_candidate_shortlist,
@@ -34,6 +35,7 @@ def _jobs():
         "brazil-housing": brazil.run_brazil_housing_summary,
         "mexico-import": mexico.run_listing_import,
         "mexico-price-model": mexico.run_mexico_price_model,
+        "comparable-prices": comparables.run_comparable_prices,
         "pm25-forecast": air_quality.run_air_quality_forecast,
         "site-walk-forward": air_quality.run_site_series_walk_forward,
         "site-day-ahead": air_quality.run_site_day_ahead_forecast,
