@@ -22,12 +22,15 @@ ANCHOR = 7
 BLOCK_WORDS = 512
 #: Documents that share an automaton.
 SHARD_ROWS = 200
+#: Factor of the words of a window in its second hash.
+SECOND_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class Windows:
     """All windows of ``size`` words in a chunk of texts: first word, row, hash and anchor of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int):
+        self.data, self.size = data, size
         self.words = Words(data, offsets)
         self.start, self.hash = self.words.windows(size)
         self.row = np.repeat(np.arange(len(self.words.counts)), self.words.counts)[self.start]
@@ -38,6 +41,24 @@ class Windows:
         for i in range(size - min(ANCHOR, size) + 1):
             self.anchor = np.minimum(self.anchor, phrases[self.start + i])
 
+    def checks(self) -> np.ndarray:
+        """A second hash of each window, 32 bits long, from other sums than the first.
+
+        Each place of a word has a random factor, where the first hash has powers of one number.
+        """
+        if not len(self.start):
+            return np.empty(0, np.int32)
+        begins, lengths = self.words.starts, self.words.ends - self.words.starts
+        heads = np.cumsum(lengths) - lengths
+        place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
+        factors = mix(np.arange(1, lengths.max() + 1).astype(np.uint64) * SECOND_MULTIPLIER)
+        letters = self.data[np.repeat(begins, lengths) + place].astype(np.uint64) + np.uint64(1)
+        hashes = mix(np.add.reduceat(letters * factors[place], heads))
+        total = np.zeros(len(hashes) - self.size + 1, np.uint64)
+        for i in range(self.size):
+            total = total * SECOND_MULTIPLIER + hashes[i : i + len(total)]
+        return (mix(total[self.start]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
 
 def listed(values: np.ndarray, rows: np.ndarray, lists: pa.Array, first: int, count: int) -> np.ndarray:
     """For each value, whether the list of its row (rows ``first`` on) holds it; a null list is empty."""
@@ -104,7 +125,8 @@ def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     windows whose anchor recurs.  Where windows first stand, their runs are cut out as
     passages.  Each document gets the passages of the blocks that it shares a window with,
     and automata of the passages, one for each few hundred documents, find every occurrence.
-    Hashes only choose what is sent where; the automata compare the words themselves.
+    Windows are equal if two independent hashes of 96 bits together are; the automata then
+    compare the words themselves.
 
     Null texts have no words.  Documents with a null doc_id are neither searched nor
     changed.  Rows that repeat a doc_id don't repeat each other.  An empty table gives an
@@ -135,8 +157,8 @@ def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
                 row = found.row[recurs]
                 block = (found.start[recurs] - found.words.first[row]) // BLOCK_WORDS
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.hash[recurs].view(np.int64)), pa.array(ids[first + row]), pa.array(block.astype(np.int32))],
-                    ["window", "doc_id", "block"])
+                    [pa.array(found.hash[recurs].view(np.int64)), pa.array(found.checks()[recurs]), pa.array(ids[first + row]),
+                     pa.array(block.astype(np.int32))], ["window", "check", "doc_id", "block"])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,12 +197,12 @@ def without_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     recurring = written(held.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                         .where("first < last").select("anchor"), "recurring-anchors")
     marks = written(held.join(recurring.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks")), "marks")
-    found = written(texts.join(marks, "doc_id").mapInArrow(windows, "window long, doc_id long, block int"), "windows")
+    found = written(texts.join(marks, "doc_id").mapInArrow(windows, "window long, check int, doc_id long, block int"), "windows")
     firsts = written(
-        found.groupBy("window").agg(F.min(F.struct("doc_id", "block")).alias("source"), F.max("doc_id").alias("last"))
-        .where("source.doc_id < last").select("window", F.col("source.doc_id").alias("first"), F.col("source.block").alias("source_block")),
+        found.groupBy("window", "check").agg(F.min(F.struct("doc_id", "block")).alias("source"), F.max("doc_id").alias("last"))
+        .where("source.doc_id < last").select("window", "check", F.col("source.doc_id").alias("first"), F.col("source.block").alias("source_block")),
         "recurring-windows")
-    shared = written(found.join(firsts.hint("shuffle_hash"), "window").where("first < doc_id")
+    shared = written(found.join(firsts.hint("shuffle_hash"), ["window", "check"]).where("first < doc_id")
                      .select("doc_id", "first", F.col("source_block").alias("block")).distinct(), "shared-blocks")
     chosen = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("window").alias("marks"))
     sources = written(texts.join(chosen, "doc_id").mapInArrow(passages, "first long, block int, passage string"), "passages")
