@@ -90,7 +90,9 @@ def train_dictionaries(texts: list[str], labels: np.ndarray) -> CompressionDista
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression on raw features (the first is constant), by Newton steps."""
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-    mean[0], scale[0] = 0, 1
+    # A feature that is the same in all rows says nothing; dividing by its rounding noise would blow it up.
+    scale[scale < 1e-8] = 1
+    mean[0] = 0
     rows, solution = (features - mean) / scale, np.zeros(features.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(rows @ solution, -30, 30)))
