@@ -36,6 +36,16 @@ def test_extract_keeps_distinct_grades_and_drops_copies(spark):
     assert conflicts == {2: (3, 2, 4)}
 
 
+def test_building_tables_are_not_joined_by_broadcast(spark):
+    folder = tempfile.mkdtemp(prefix="buildings-")
+    _write(spark, folder, "id_map", [(1, 3, 30), (2, 3, 30), (3, 3, 30)])
+    _write(spark, folder, "building_structure", [_structure(1), _structure(2)])
+    _write(spark, folder, "building_damage", [(1, "Grade 4", "A", 0.0, "x"), (3, "Grade 2", "A", 0.0, "x")])
+    losses = buildings.building_join_losses(spark, folder)
+    assert [tuple(r) for r in losses.collect()] == [(3, 3, 1, 1, 0, 1)]
+    assert "Broadcast" not in losses._jdf.queryExecution().executedPlan().toString()
+
+
 def _cand(sid, gender="Male", exp="12", size=None, last="2", edu="Graduate", enrol="no_enrollment",
           major="STEM", ctype=None, rel="Has relevant experience"):
     # Made-up candidate record for the test.
