@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import last_char_int
+from quarry.operators.relational import join_large
 from quarry.plans.buildings import FEATURES, SEVERE_GRADE, SPLIT_SEED, TEXT_FEATURES
 from quarry.sources import read_table
 
@@ -24,7 +25,7 @@ def surveyed_buildings(id_map: DataFrame, structure: DataFrame, damage: DataFram
     places = id_map.select("district_id", "vdcmun_id", F.col("building_id").alias("b_id")).distinct()
     features = structure.select(F.col("building_id").alias("b_id"), *FEATURES).distinct()
     grades = damage.groupBy(F.col("building_id").alias("b_id")).agg(F.max(last_char_int("damage_grade")).alias("grade"))
-    return places.join(features, "b_id").join(grades, "b_id", "left").withColumn(
+    return join_large(join_large(places, features, "b_id"), grades, "b_id", "left").withColumn(
         "severe_damage", (F.col("grade") > SEVERE_GRADE).cast("int")).drop("grade")
 
 

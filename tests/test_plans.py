@@ -4,8 +4,8 @@ import os
 import tempfile
 from collections import Counter
 
-from quarry.plans import buildings, candidates
-from quarry.sources import TABLE_SCHEMAS
+from quarry.plans import buildings, candidates, municipalities
+from quarry.sources import TABLE_SCHEMAS, read_table
 
 
 def _write(spark, folder, name, rows):
@@ -43,7 +43,13 @@ def test_building_tables_are_not_joined_by_broadcast(spark):
     _write(spark, folder, "building_damage", [(1, "Grade 4", "A", 0.0, "x"), (3, "Grade 2", "A", 0.0, "x")])
     losses = buildings.building_join_losses(spark, folder)
     assert [tuple(r) for r in losses.collect()] == [(3, 3, 1, 1, 0, 1)]
-    assert "Broadcast" not in losses._jdf.queryExecution().executedPlan().toString()
+    extract = buildings.building_dataset_extract(spark, folder, 3)
+    assert [(r.b_id, r.severe_damage) for r in extract.collect()] == [(1, 1)]
+    surveyed = municipalities.surveyed_buildings(
+        *[read_table(spark, folder, name) for name in ("id_map", "building_structure", "building_damage")])
+    assert sorted((r.b_id, r.severe_damage) for r in surveyed.collect()) == [(1, 1), (2, None)]
+    for result in (losses, extract, surveyed):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
 
 
 def _cand(sid, gender="Male", exp="12", size=None, last="2", edu="Graduate", enrol="no_enrollment",
