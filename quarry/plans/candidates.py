@@ -46,6 +46,8 @@ FOLDS = 5
 CHANGE_NUMBERS = ["city_development_index", "training_hours"]
 CHANGE_TEXTS = ["gender", "relevant_experience", "enrolled_university", "education_level", "major_discipline",
                 "experience", "company_type", "last_new_job"]
+#: Largest id that fits the short integer type of the cleaned table.
+MAX_SHORT_ID = 2**31 - 1
 MIN_EXPERIENCE = "10"
 MIN_COMPANY_SIZE = "1000-4999"
 
@@ -116,6 +118,8 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
        boolean; 8. city keeps its digits; 9. 'never'/'Never' last jobs become '0' and
        experience and last_new_job are stripped; 10. city_development_index is rounded
        to half precision; 11. ordered attributes outside their levels become null.
+
+    ``student_id`` is an int if all ids of the export fit one, else a bigint: no id is lost.
     """
     df = raw.dropna(subset=REQUIRED)
     df = fill_constant(df, "company_type", "Missing")
@@ -135,8 +139,9 @@ def clean_candidates(raw: DataFrame, seed: int = IMPUTE_SEED) -> DataFrame:
     df = df.withColumn("experience", strip_space("experience"))
     df = df.withColumn("city_development_index", half_precision("city_development_index"))
     df = df.withColumns({col: ordered_label(col, levels) for col, levels, _ in RANKED})
-    df = df.withColumn("student_id", F.col("student_id").cast("int")).withColumn(
-        "training_hours", F.col("training_hours").cast("int"))
+    df = df.withColumn("training_hours", F.col("training_hours").cast("int"))
+    if raw.where(~F.col("student_id").between(-MAX_SHORT_ID - 1, MAX_SHORT_ID)).isEmpty():
+        df = df.withColumn("student_id", F.col("student_id").cast("int"))
     return df.select(*CLEAN_COLUMNS)
 
 

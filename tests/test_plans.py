@@ -83,3 +83,13 @@ def test_clean_rules_and_shortlist_ranking(spark):
     short = {r.student_id: r.sort_rank for r in candidates.candidate_shortlist(spark, folder).collect()}
     assert 2 not in short and 5 not in short and 8 not in short
     assert short[6] == short[7] == 1 and short[1] == 3
+
+
+def test_ids_beyond_the_int_range_stay_whole(spark):
+    for first, kind in ((1, "int"), (3_000_000_000, "bigint")):
+        folder = tempfile.mkdtemp(prefix="candidates-")
+        _write(spark, folder, "candidates", [_cand(first + i, size="1000-4999") for i in range(3)])
+        clean = candidates.candidate_clean(spark, folder)
+        assert dict(clean.dtypes)["student_id"] == kind
+        for result in (clean,):
+            assert sorted(r.student_id for r in result.collect()) == [first, first + 1, first + 2]
