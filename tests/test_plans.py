@@ -91,5 +91,5 @@ def test_ids_beyond_the_int_range_stay_whole(spark):
         _write(spark, folder, "candidates", [_cand(first + i, size="1000-4999") for i in range(3)])
         clean = candidates.candidate_clean(spark, folder)
         assert dict(clean.dtypes)["student_id"] == kind
-        for result in (clean, candidates.candidate_job_change_model(spark, folder)):
+        for result in (clean, candidates.candidate_shortlist(spark, folder), candidates.candidate_job_change_model(spark, folder)):
             assert sorted(r.student_id for r in result.collect()) == [first, first + 1, first + 2]
