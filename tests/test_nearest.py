@@ -3,7 +3,7 @@
 import math
 import random
 
-from quarry.operators.nearest import nearest_points
+from quarry.operators.nearest import nearest_points, points_in_reach
 
 
 def _metres(a, b):
@@ -41,3 +41,10 @@ def test_rows_without_location(spark):
     assert [(r.lat, r.rank, r.item, r.metres) for r in nearest_points(points, points, 3).collect()] == [(2.0, 1, 6, 0)]
     assert nearest_points(points, points.where("item = 0"), 3).isEmpty()
     assert nearest_points(points.where("item = 0"), points, 3).isEmpty()
+
+
+def test_few_points_are_compared(spark):
+    # An even grid of 3600 points, about 100 m apart.
+    grid = spark.range(3600).selectExpr("19.4 + 0.001 * (id div 60) AS lat", "-99.1 + 0.001 * (id % 60) AS lon", "id AS item")
+    compared = points_in_reach(grid, grid, 10).count() / 3600
+    assert 10 <= compared <= 200
