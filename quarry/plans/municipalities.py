@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import last_char_int
-from quarry.operators.relational import join_large
+from quarry.operators.relational import join_large, spread_by_key
 from quarry.plans.buildings import FEATURES, SEVERE_GRADE, SPLIT_SEED, TEXT_FEATURES
 from quarry.sources import read_table
 
@@ -22,6 +22,7 @@ def surveyed_buildings(id_map: DataFrame, structure: DataFrame, damage: DataFram
 
     severe_damage is 1 if the highest grade of any assessment is above 3, and null without one.
     """
+    id_map, structure, damage = spread_by_key([id_map, structure, damage], "building_id")
     places = id_map.select("district_id", "vdcmun_id", F.col("building_id").alias("b_id")).distinct()
     features = structure.select(F.col("building_id").alias("b_id"), *FEATURES).distinct()
     grades = damage.groupBy(F.col("building_id").alias("b_id")).agg(F.max(last_char_int("damage_grade")).alias("grade"))

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+from quarry.operators import relational
 from quarry.plans import buildings, candidates, municipalities
 from quarry.sources import TABLE_SCHEMAS, read_table
 
@@ -52,6 +53,17 @@ def test_building_tables_are_not_joined_by_broadcast(spark):
         assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_partitions_of_the_extract_follow_the_rows(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="buildings-")
+    _write(spark, folder, "id_map", [(i, 3, 30) for i in range(60)])
+    _write(spark, folder, "building_structure", [_structure(i) for i in range(60)])
+    _write(spark, folder, "building_damage", [(i, "Grade 4", "A", 0.0, "x") for i in range(60)])
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", 2)
+    extract = buildings.building_dataset_extract(spark, folder, 3)
+    assert extract.rdd.getNumPartitions() == 30
+    assert sorted(r.b_id for r in extract.collect()) == list(range(60))
+
+
 def _cand(sid, gender="Male", exp="12", size=None, last="2", edu="Graduate", enrol="no_enrollment",
           major="STEM", ctype=None, rel="Has relevant experience"):
     # Made-up candidate record for the test.
